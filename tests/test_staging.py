@@ -17,3 +17,11 @@ def test_stage_ida_matches_oracle(spark, sf_mid):
     df = stage_loans(read_landing(spark, sf_mid, "ida"), IDA)
     n = assert_same(df, duck(sf_mid), (SQL / "staged_ida_snapshots.sql").read_text())
     assert n > 0
+
+
+def test_stage_fx_matches_oracle(spark, sf_small):
+    from loanstar.operators.staging import stage_fx
+
+    df = stage_fx(read_landing(spark, sf_small, "fx"))
+    n = assert_same(df, duck(sf_small), (SQL / "staged_fx_rates.sql").read_text())
+    assert n > 100000
