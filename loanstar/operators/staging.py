@@ -239,7 +239,19 @@ def fx_candidates(landing: DataFrame) -> DataFrame:
     )
 
 
+# Stored FX tables are partitioned by the month of reported_date: a day holds only
+# a few dozen quotes, so daily directories would be thousands of tiny files.
+FX_PARTITION = "reported_month"
+
+
 def stage_fx(landing: DataFrame, with_lineage: bool = False) -> DataFrame:
-    """The FX staging table: one row per (base, quote, reported date)."""
+    """The FX staging table: one row per (base, quote, reported date).
+
+    with_lineage adds file_path, file_modified and the storage partition
+    column reported_month, as kept in the stored table for later upserts.
+    """
     latest = keep_latest(fx_candidates(landing), "fx_rate_id", FX_WINNER_ORDER)
-    return latest.select(*FX_COLUMNS, *(["file_path", "file_modified"] if with_lineage else []))
+    lineage = [
+        "file_path", "file_modified", F.trunc("reported_date", "month").alias(FX_PARTITION)
+    ] if with_lineage else []
+    return latest.select(*FX_COLUMNS, *lineage)

@@ -7,8 +7,9 @@ key contains its partition date, so a key never spans partitions and other
 partitions are left untouched.  Nothing is deleted, and replaying a batch
 gives the same table (the winner order is total).
 
-The winners are written straight from the key-partitioned shuffle output, so
-one busy date is spread over many writer tasks instead of one.
+The winners are rebalanced by partition date before the write, so each date
+gets few files while adaptive execution splits a busy date over several
+writer tasks.
 
 One writer per table at a time; a failed write is recovered by replaying.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.operators.staging import keep_latest
+from loanstar.sources.sinks import clustered_for_write
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -67,7 +69,7 @@ def merge_upsert(batch: DataFrame, target_path: str, key: str, latest_first: lis
         merged = current.unionByName(incoming)
     winners = keep_latest(merged, key, latest_first + ["__from_batch"]).select(*columns)
     (
-        winners.write.mode("overwrite")
+        clustered_for_write(winners, [partition_col]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target_path)

@@ -15,6 +15,8 @@ from loanstar.sources.documents import parse_documents
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at path with df and return the table as written."""
+    if partition_by:
+        df = clustered_for_write(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -22,6 +24,16 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return read_table_at(df.sparkSession, path, df.columns)
 
 
+def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write.
+
+    The REBALANCE hint lets adaptive execution merge small partitions and
+    split a skewed one, so each output directory gets few files and no
+    single writer task receives a whole busy date.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def read_table_at(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
