@@ -60,3 +60,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: <checkpoint root>/loanstar/<name>-<uuid>."""
     return f"{checkpoint_root(spark)}/loanstar/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_context_checkpoint(spark: SparkSession) -> str:
+    """Make DataFrame.checkpoint() write below spark.checkpoint.dir (the shared folder)."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    return spark.sparkContext.getCheckpointDir()
