@@ -1,4 +1,9 @@
-"""Compare a Spark DataFrame with a DuckDB query over the same Parquet tables."""
+"""Compare a Spark DataFrame with a DuckDB query over the same Parquet tables.
+
+Rows are compared as multisets: both sides are sorted on their exact
+(non-float) values, then compared pairwise, floats within a relative
+tolerance and decimals by value (scale ignored).
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,6 @@ import datetime as dt
 import glob
 import math
 import os
-from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -22,39 +26,48 @@ def duck(folder: str):
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
     if isinstance(v, Decimal):
-        return Decimal(v).normalize()
+        return v.normalize()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+def _sort_key(row):
+    key = []
+    for v in row:
+        if isinstance(v, float):
+            key.append((1, 0, "" if math.isnan(v) else round(v, 6)))
+        elif v is None:
+            key.append((0, 0, ""))
+        else:
+            key.append((2, type(v).__name__, v))
+    exact = tuple(k for k, v in zip(key, row) if not isinstance(v, float))
+    return (exact, tuple(key))
 
 
-def rows_of_duck(con, sql):
-    rel = con.sql(sql)
-    return rel.columns, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+def _close(a, b, rel=1e-9, abs_tol=1e-12):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def assert_same(df, con, sql, check_columns=True):
-    cols, expected = rows_of_duck(con, sql)
+    rel = con.sql(sql)
     if check_columns:
-        assert df.columns == cols, (df.columns, cols)
-    got = rows_of_spark(df)
-    cg, ce = Counter(got), Counter(expected)
-    if cg != ce:
-        missing = list((ce - cg).elements())[:5]
-        extra = list((cg - ce).elements())[:5]
-        raise AssertionError(
-            f"rows differ: spark {len(got)} vs duckdb {len(expected)}\n"
-            f"only in duckdb: {missing}\nonly in spark: {extra}"
-        )
+        assert df.columns == rel.columns, (df.columns, rel.columns)
+    expected = _rows(rel.fetchall())
+    got = _rows(df.collect())
+    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs duckdb {len(expected)}"
+    for g, e in zip(got, expected):
+        if not all(_close(a, b) for a, b in zip(g, e)):
+            raise AssertionError(f"rows differ:\nspark  {g}\nduckdb {e}")
     return len(got)
