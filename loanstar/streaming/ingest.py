@@ -51,10 +51,14 @@ MAX_FILE_AGE = "36500d"
 
 def landing_table_stream(spark: SparkSession, folder: str, feed: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing table (<folder>/<feed>_landing.parquet files) read as a stream of files."""
+    """A feed's landing table read as a stream of files.
+
+    The table is <folder>/<feed>_landing.parquet plus any later increments
+    named <feed>_landing<suffix>.parquet; each new file is read once.
+    """
     reader = (
         spark.readStream.schema(LANDING_SCHEMA)
-        .option("pathGlobFilter", f"{LANDING_TABLE[feed]}.parquet")
+        .option("pathGlobFilter", f"{LANDING_TABLE[feed]}*.parquet")
         .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
