@@ -25,9 +25,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least min_partitions tasks (default: the cluster's parallelism).
+
+    A landing table written as one large row group is read by a single task,
+    which would then parse every document alone.  Only such narrow scans are
+    redistributed; a scan that is already parallel is left as it is, so
+    large landing tables are never reshuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_landing(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """One feed's landing table with a literal feed column first."""
-    df = read_table(spark, folder, LANDING_TABLE[feed])
+    df = spread(read_table(spark, folder, LANDING_TABLE[feed]))
     return df.select(F.lit(feed).alias("feed"), "file_path", "file_modified", "jsontext")
 
 
