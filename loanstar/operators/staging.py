@@ -30,7 +30,7 @@ from loanstar.functions.casts import (
     epoch_seconds_to_timestamp,
 )
 from loanstar.functions.keys import surrogate_key
-from loanstar.sources.documents import loan_items, parse_documents, rate_items
+from loanstar.sources.documents import loan_items, rate_items, valid_documents
 
 AMOUNT = (12, 2)
 RATE = (4, 2)
@@ -126,8 +126,8 @@ def loan_elements(landing: DataFrame) -> DataFrame:
     Output: file_path, file_modified, pos, snapshot_text, uploaded_text, loan
     (variant).  Malformed documents and documents without loans add nothing.
     """
-    docs = parse_documents(landing.select("file_path", "file_modified", "jsontext"))
-    return docs.where(F.col("doc").isNotNull()).select(
+    docs = valid_documents(landing.select("file_path", "file_modified", "jsontext"))
+    return docs.select(
         "file_path",
         "file_modified",
         json_string("doc", "$.snapshot_date").alias("snapshot_text"),
@@ -215,8 +215,8 @@ FX_WINNER_ORDER = ["uploaded_at", "reported_at", "file_modified", "file_path"]
 
 def fx_candidates(landing: DataFrame) -> DataFrame:
     """One typed row per data.rates entry of every valid FX document."""
-    docs = parse_documents(landing.select("file_path", "file_modified", "jsontext"))
-    entries = docs.where(F.col("doc").isNotNull()).select(
+    docs = valid_documents(landing.select("file_path", "file_modified", "jsontext"))
+    entries = docs.select(
         "file_path",
         "file_modified",
         text_to_timestamp(json_string("doc", "$.uploaded_at")).alias("uploaded_at"),

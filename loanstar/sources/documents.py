@@ -21,6 +21,20 @@ def parse_documents(df: DataFrame, text_col: str = "jsontext", doc_col: str = "d
     return df.withColumn(doc_col, F.expr(f"try_parse_json({text_col})"))
 
 
+def valid_documents(df: DataFrame, text_col: str = "jsontext", doc_col: str = "doc") -> DataFrame:
+    """Rows whose text is valid JSON, with the parsed document; the text column is dropped.
+
+    The parse sits inside a generator (explode of a one-element array with
+    NULL removed).  A plain filter on the parsed column would be pushed below
+    the projection by the optimizer, which then parses every document twice:
+    once to filter, once to project.  A generator is a barrier to that
+    rewrite, so each document is parsed exactly once.
+    """
+    parsed = F.filter(F.array(F.expr(f"try_parse_json({text_col})")), lambda d: d.isNotNull())
+    keep = [c for c in df.columns if c != text_col]
+    return df.select(*keep, F.explode(parsed).alias(doc_col))
+
+
 def loan_items(doc: str = "doc") -> Column:
     """The loans array of a loan document as array<variant> (NULL if missing or not an array)."""
     return F.expr(f"try_variant_get({doc}, '{LOANS_PATH}', 'array<variant>')")
