@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.functions.calendar import DEFAULT_END, DEFAULT_START, calendar_columns, date_spine
+from loanstar.functions.calendar import DEFAULT_END, DEFAULT_START, calendar_columns, date_spine, fiscal_columns
 from loanstar.functions.keys import surrogate_key
 from loanstar.operators.staging import keep_latest
 
@@ -119,3 +119,8 @@ def fact_loan_balances(history: DataFrame) -> DataFrame:
 def fact_fx_rates(stg_fx: DataFrame) -> DataFrame:
     """Daily rates without the load timestamps."""
     return stg_fx.select("fx_rate_id", "reported_date", "base_currency", "quote_currency", "fx_rate")
+
+
+def fiscal_calendar(dim: DataFrame, start_month: int) -> DataFrame:
+    """The date dimension with date_key (yyyyMMdd) and fiscal_year (named for the year it ends in)."""
+    return dim.select("*", *fiscal_columns("calendar_date", start_month))

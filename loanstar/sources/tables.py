@@ -48,3 +48,22 @@ def read_landing(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 def read_landings(spark: SparkSession, folder: str, feeds=ALL_FEEDS) -> DataFrame:
     """Several feeds' landing tables as one DataFrame (union all)."""
     return reduce(DataFrame.unionByName, [read_landing(spark, folder, f) for f in feeds])
+
+
+def read_landing_files(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
+    """A landing folder of JSON files (one document per file, any depth) as landing rows.
+
+    Each file is read whole as one unparsed text, with its path and
+    modification time from the file metadata, so malformed documents are
+    kept and can be quarantined later.
+    """
+    raw = (
+        spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+        .load(landing_dir)
+    )
+    return raw.select(
+        F.lit(feed).alias("feed"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
+        F.col("value").alias("jsontext"),
+    )
