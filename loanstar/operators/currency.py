@@ -10,7 +10,8 @@ The as-of join never pairs every balance with every rate.  The distinct
 (currency, date) pairs the balances need (a few per month) are interleaved
 with the daily rates in one window per currency, and the last rate seen so
 far is carried forward.  The resolved pairs are a small, bounded table that
-is broadcast back to the balances.
+is joined back to the balances (adaptive execution broadcasts it once its
+size is known).
 """
 
 from __future__ import annotations

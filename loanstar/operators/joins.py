@@ -1,4 +1,16 @@
-"""Join helpers with explicit size bounds."""
+"""Join helpers with explicit size bounds.
+
+Two ways a small side gets broadcast, both behind a size check:
+
+* Reference tables read from storage (country seed, calendar range) are
+  counted up to a bound first; the count reads only that small table.
+* Frames derived from the large inputs (resolved rates, per-month means,
+  per-feed maxima) are joined without a hint.  Counting them would run their
+  whole upstream plan twice; instead adaptive execution measures the side
+  once it is materialized and switches to a broadcast join only when it is
+  under spark.sql.adaptive.autoBroadcastJoinThreshold, keeping the shuffle
+  join otherwise.
+"""
 
 from __future__ import annotations
 

@@ -33,7 +33,6 @@ from loanstar.operators.staging import (
     stage_fx,
     stage_loans,
 )
-from loanstar.operators.joins import bounded_broadcast
 from loanstar.operators.upsert import merge_upsert, table_exists
 from loanstar.sources.documents import document_status, parse_documents
 from loanstar.sources.sinks import malformed_documents
@@ -170,8 +169,7 @@ def _upsert_and_refresh_latest(staged_path: str, latest_root: str, quarantine: s
         stage_fx_batch(batch, batch_id)
         if not table_exists(spark, staged_path):
             return
-        touched = bounded_broadcast(
-            stage_fx(batch).select("base_currency", "quote_currency").distinct())
+        touched = stage_fx(batch).select("base_currency", "quote_currency").distinct()
         staged = spark.read.parquet(staged_path)
         fresh = latest_rates(staged.join(touched, ["base_currency", "quote_currency"], "left_semi"))
         # A replayed batch must not read the version it is about to rewrite.
