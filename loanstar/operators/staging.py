@@ -177,13 +177,19 @@ def keep_latest(df: DataFrame, key: str | list[str], latest_first: list[str]) ->
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def stage_loans(landing: DataFrame, feed: LoanFeed, with_lineage: bool = False) -> DataFrame:
-    """The staging table of a loan feed: one row per loan_snapshot_id."""
-    latest = keep_latest(loan_candidates(landing, feed), "loan_snapshot_id", LOAN_WINNER_ORDER)
+def collapse_candidates(candidates: DataFrame, feed: LoanFeed, with_lineage: bool = False) -> DataFrame:
+    """One row per loan_snapshot_id: the latest delivery among the candidates."""
     cols = feed.output_columns() + (LINEAGE if with_lineage else [])
+    latest = keep_latest(candidates.select(*feed.output_columns(), *LINEAGE), "loan_snapshot_id",
+                         LOAN_WINNER_ORDER)
     return latest.select(*cols)
 
 
+def stage_loans(landing: DataFrame, feed: LoanFeed, with_lineage: bool = False) -> DataFrame:
+    """The staging table of a loan feed: one row per loan_snapshot_id."""
+    return collapse_candidates(loan_candidates(landing, feed), feed, with_lineage)
+
+
 def typing_failures(candidates_with_text: DataFrame, feed: LoanFeed) -> DataFrame:
     """Per column, how many present values (not JSON null, not missing) failed typing.
 

@@ -16,6 +16,7 @@ One writer per table at a time; a failed write is recovered by replaying.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,17 @@ def merge_upsert(batch: DataFrame, target_path: str, key: str, latest_first: lis
     """
     spark = batch.sparkSession
     columns = batch.columns
+    # The batch is used twice (its partition values, then the write); keep it
+    # rather than staging the documents twice.  Lost blocks are recomputed.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge(spark, batch, columns, target_path, key, latest_first, partition_col)
+    finally:
+        batch.unpersist()
+
+
+def _merge(spark: SparkSession, batch: DataFrame, columns: list[str], target_path: str, key: str,
+           latest_first: list[str], partition_col: str) -> dict:
     values = touched_partitions(batch, partition_col)
     if not values:
         return {"partitions": 0, "full_load": False}
