@@ -14,6 +14,7 @@ first landing of a file wins.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -100,8 +101,12 @@ def _write_new_objects(root: str):
                     written.append(False)
                     continue
                 filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(path) as out:
+                # Write under a temporary name and rename, so a task lost mid-write
+                # never leaves a partial file under the key (its retry writes it again).
+                partial = f"{path}.partial-{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(partial) as out:
                     out.write(text.encode("utf-8"))
+                filesystem.move(partial, path)
                 written.append(True)
             yield pd.DataFrame({"object_key": batch["object_key"], "written": written})
 
@@ -112,7 +117,8 @@ def write_objects(docs: DataFrame, root: str) -> DataFrame:
     """Write each (object_key, jsontext) row as one file under root, skipping existing keys.
 
     Runs in the executors (Arrow batches), one file per document, so nothing
-    passes through the driver.  Returns (object_key, written).
+    passes through the driver.  A retried task skips the keys its earlier
+    attempt completed.  Returns (object_key, written).
     """
     return docs.select("object_key", "jsontext").mapInPandas(
         _write_new_objects(root), "object_key string, written boolean"
