@@ -6,8 +6,11 @@ Each node's label starts as itself and repeatedly drops to the smallest
 label among the groups it belongs to, where a group's label is the smallest
 label of its members.  Every round is two grouped minimums (partial
 aggregation before the shuffle, so a very large group costs no more than a
-small one) and a join; the labels are checkpointed each round to cut the
-lineage.  It stops when no label changes, at most max_rounds rounds.
+small one), then a pointer jump: a node takes its label's label, which is
+never larger because a label never exceeds its node.  The jump halves the
+remaining distance each round, so long chains converge in a logarithmic
+number of rounds.  Labels are checkpointed every round to cut the lineage.
+It stops when no label changes.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from loanstar.session import ensure_context_checkpoint
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 200) -> DataFrame:
     """nodes: (node); memberships: (node, grp).  Returns (node, component) with the smallest node id."""
     spark = nodes.sparkSession
     ensure_context_checkpoint(spark)
@@ -27,8 +30,12 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     for _ in range(max_rounds):
         group_label = edges.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
         offered = edges.join(group_label, "grp").groupBy("node").agg(F.min("glabel").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
+        stepped = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        updated = stepped.join(parent, "label", "left").select(
+            "node", F.least("label", F.coalesce("jump", "label")).alias("label")
         ).checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
