@@ -143,12 +143,17 @@ def loan_candidates(landing: DataFrame, feed: LoanFeed, keep_text: bool = False)
     for reporting values that failed typing.
     """
     elems = loan_elements(landing)
-    texts = [json_string("loan", f"$.{f.key}").alias(f"{f.name}__text") for f in feed.fields]
+    # All fields in one pass over each loan object: a cast to a struct of strings
+    # (exact, case-sensitive keys) instead of one path lookup per field.
+    as_text = "struct<" + ",".join(f"`{f.key}`:string" for f in feed.fields) + ">"
     raw = elems.select(
         *LINEAGE,
         text_to_date(F.col("snapshot_text")).alias("snapshot_date"),
         text_to_date(F.col("uploaded_text")).alias("uploaded_at"),
-        *texts,
+        F.expr(f"try_variant_get(loan, '$', '{as_text}')").alias("__fields"),
+    ).select(
+        *LINEAGE, "snapshot_date", "uploaded_at",
+        *[F.col("__fields").getField(f.key).alias(f"{f.name}__text") for f in feed.fields],
     )
     typed = [_typed(F.col(f"{f.name}__text"), f.kind).alias(f.name) for f in feed.fields]
     extra = []

@@ -25,16 +25,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least min_partitions tasks (default: the cluster's parallelism).
-
-    A landing table written as one large row group is read by a single task,
-    which would then parse every document alone.  Only such narrow scans are
-    redistributed; a scan that is already parallel is left as it is, so
-    large landing tables are never reshuffled.
+def spread(df: DataFrame, min_files: int | None = None) -> DataFrame:
+    """Spread the rows of a scan over many tasks when it reads only a few files.
+
+    A landing table written as one large row group is read by a single task
+    (the other splits of the file are empty), which would then parse every
+    document alone.  Scans of fewer files than the cluster's parallelism are
+    redistributed round-robin; a table of many files is already read in
+    parallel and is left as it is, so large landing tables are never
+    reshuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = min_files or df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= target:
         return df
     return df.repartition(target)
 
