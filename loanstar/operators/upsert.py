@@ -55,11 +55,13 @@ def merge_upsert(batch: DataFrame, target_path: str, key: str, latest_first: lis
     columns = batch.columns
     # The batch is used twice (its partition values, then the write); keep it
     # rather than staging the documents twice.  Lost blocks are recomputed.
+    cached_by_caller = batch.is_cached
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _merge(spark, batch, columns, target_path, key, latest_first, partition_col)
     finally:
-        batch.unpersist()
+        if not cached_by_caller:
+            batch.unpersist()
 
 
 def _merge(spark: SparkSession, batch: DataFrame, columns: list[str], target_path: str, key: str,

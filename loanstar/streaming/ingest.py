@@ -20,6 +20,7 @@ resumes from the checkpoint without losing or repeating work.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,24 +163,28 @@ def latest_rates(staged: DataFrame) -> DataFrame:
 
 
 def _upsert_and_refresh_latest(staged_path: str, latest_root: str, quarantine: str):
-    stage_fx_batch = _stage_and_upsert("fx", staged_path, quarantine)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage_fx_batch(batch, batch_id)
-        if not table_exists(spark, staged_path):
-            return
-        touched = stage_fx(batch).select("base_currency", "quote_currency").distinct()
-        staged = spark.read.parquet(staged_path)
-        fresh = latest_rates(staged.join(touched, ["base_currency", "quote_currency"], "left_semi"))
-        # A replayed batch must not read the version it is about to rewrite.
-        previous = _latest_version(spark, latest_root, before=batch_id)
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(
-                touched, ["base_currency", "quote_currency"], "left_anti")
-            fresh = kept.unionByName(fresh)
-        # A new version per batch: the table read in this batch is never overwritten.
-        fresh.write.mode("overwrite").parquet(latest_versions_path(latest_root, batch_id))
+        malformed_documents(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        # Staged once, used for the upsert and for the currency pairs it touches.
+        staged_batch = stage_fx(batch, with_lineage=True).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_upsert(staged_batch, staged_path, "fx_rate_id", FX_WINNER_ORDER, FX_PARTITION)
+            if not table_exists(spark, staged_path):
+                return
+            touched = staged_batch.select("base_currency", "quote_currency").distinct()
+            staged = spark.read.parquet(staged_path)
+            fresh = latest_rates(staged.join(touched, ["base_currency", "quote_currency"], "left_semi"))
+            # A replayed batch must not read the version it is about to rewrite.
+            previous = _latest_version(spark, latest_root, before=batch_id)
+            if previous is not None:
+                kept = spark.read.parquet(previous).join(
+                    touched, ["base_currency", "quote_currency"], "left_anti")
+                fresh = kept.unionByName(fresh)
+            # A new version per batch: the table read in this batch is never overwritten.
+            fresh.write.mode("overwrite").parquet(latest_versions_path(latest_root, batch_id))
+        finally:
+            staged_batch.unpersist()
 
     return handle
 
