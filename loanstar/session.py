@@ -7,9 +7,12 @@ the last value instead of rejecting the whole document.
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Long documents: bound what one Arrow batch holds in a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Streaming de-duplication keeps one key per landed file; RocksDB keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -48,28 +53,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their published tables, quarantines and stream checkpoints
     below it, so every executor sees them and lineage can be cut by reading
-    a written table back.
+    a written table back.  Where the setting is missing, a session that runs
+    in one process gets a scratch folder; on a cluster, whose machines do not
+    share local folders, the job is refused.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a function of (spark, folder, ...) as a job: it first applies the session settings."""
+
+    @functools.wraps(run)
+    def configured(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        return run(configure(spark), *args, **kwargs)
+
+    return configured
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: <checkpoint root>/loanstar/<name>-<uuid>."""
     return f"{checkpoint_root(spark)}/loanstar/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_context_checkpoint(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() write below spark.checkpoint.dir (the shared folder)."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return spark.sparkContext.getCheckpointDir()
