@@ -12,8 +12,11 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+import loanstar
+
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -32,7 +35,12 @@ RECOMMENDED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings above to an existing session."""
+    """Apply the runtime settings above to an existing session.
+
+    Functions that run in Python workers are sent with the package's code in
+    them, so the executors need not have the package installed.
+    """
+    cloudpickle.register_pickle_by_value(loanstar)
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark
