@@ -33,12 +33,7 @@ _NEVER = 1 << 30
 _LONG_WORD = 64
 _TOGETHER = 8_192
 #: Words remembered at a time; as many again are kept from before.
-_CACHED_WORDS = 250_000
-
-
-def read_model(spark, path: str) -> bytes:
-    """The model file's bytes (under a megabyte), read through Spark, so any path Spark reads will do."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").first()["content"])
+_CACHED_WORDS = 200_000
 
 
 class PieceEncoder:
@@ -72,8 +67,9 @@ class PieceEncoder:
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.unknown = self.library.unk_id()
         self.byte_fallback = self.library.is_byte(self.bytes[0])
-        self.recent: dict[str, tuple[int, ...]] = {}
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        # Words without their first space mark, and their ids as 32-bit numbers.
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of joining two symbols each; _NEVER where that makes no piece."""
@@ -148,54 +144,62 @@ class PieceEncoder:
                     ids.append(self.unknown)  # neighbouring unknown characters share one id
             return tuple(ids)
 
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Ids of words that begin with a space mark, checked against the library."""
-        short = sorted((w for w in words if len(w) <= _LONG_WORD), key=len)
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words, each read as if a space mark stood before it, checked against the library."""
+        marked = sorted((SPACE + w for w in words if len(w) < _LONG_WORD), key=len)
         merged: dict[str, tuple[int, ...] | None] = {}
-        for at in range(0, len(short), _TOGETHER):
-            merged.update(zip(part := short[at : at + _TOGETHER], self._merge_together(part)))
-        own = [merged.get(w) or self._ids(self._merge_long(w)) for w in words]
+        for at in range(0, len(marked), _TOGETHER):
+            merged.update(zip(part := marked[at : at + _TOGETHER], self._merge_together(part)))
+        own = [merged.get(SPACE + w) or self._ids(self._merge_long(SPACE + w)) for w in words]
         # The library puts a space mark before every text that is not empty.
-        expected = self.library.encode([w[1:] for w in words], num_threads=1)
-        return [ids if w == SPACE else tuple(theirs) if theirs != list(ids) else ids for w, ids, theirs in zip(words, own, expected)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of whole texts, without begin or end ids."""
-        units = []
-        for text in texts:
-            marked = text.replace(" ", SPACE)
-            if not text:
-                units.append([])
-            elif not self.by_word:
-                units.append([SPACE + marked])
-            elif SPACE * 2 in marked or marked[0] == SPACE or marked[-1] == SPACE:
-                units.append(_UNIT.findall(SPACE + marked))
-            else:
-                units.append([SPACE + w for w in marked.split(SPACE)])
+        expected = self.library.encode(words, num_threads=1)
+        right = [ids if not w or list(ids) == theirs else theirs for w, ids, theirs in zip(words, own, expected)]
+        flat = np.fromiter(itertools.chain.from_iterable(right), "<i4").tobytes()
+        ends = list(itertools.accumulate(4 * len(ids) for ids in right))
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _words(self, text: str) -> list[str]:
+        """The parts of a text that are encoded independently, without the space mark each begins with."""
+        if not text:
+            return []
+        if self.by_word and SPACE not in text and "  " not in text and text[0] != " " and text[-1] != " ":
+            return text.split(" ")
+        marked = SPACE + text.replace(" ", SPACE)
+        return [w[1:] for w in _UNIT.findall(marked)] if self.by_word else [marked[1:]]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts as 32-bit numbers, without begin or end ids."""
+        split = [self._words(text) for text in texts]
         if len(self.recent) > _CACHED_WORDS:
             self.earlier, self.recent = self.recent, {}
         recent, earlier = self.recent, self.earlier
-        new = set().union(*units) - recent.keys()
+        new = set().union(*split) - recent.keys()
         again = new & earlier.keys()
         recent.update((w, earlier[w]) for w in again)
         unmet = list(new - again)
         recent.update(zip(unmet, self.encode_words(unmet)))
-        joined = itertools.chain.from_iterable
-        return [np.fromiter(joined(map(recent.__getitem__, u)), np.int32) for u in units]
+        return [b"".join(map(recent.__getitem__, words)) for words in split]
 
 
-def encode_pieces(text: Column, model: bytes, end: bool = True) -> Column:
-    """The ids (array<int>) of a whole text, with an end id unless told otherwise; null texts count as empty."""
+def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+    """docs with ids (array<int>: the encoded text and an end id) and decoded (the text read back from the ids).
+
+    Every text is encoded whole.  Null and empty texts have the end id alone
+    and decode to an empty text.  Other columns and repeated rows pass
+    through; earlier columns named ids or decoded are replaced.
+    """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(model)
-        tail = np.array([encoder.library.eos_id()] * end, np.int32)
+        end = np.array([encoder.library.eos_id()], "<i4").tobytes()
         for texts in batches:
-            ids = encoder.encode([t or "" for t in texts])
-            yield pd.Series([np.concatenate([i, tail]) for i in ids], dtype=object)
+            ids = [np.frombuffer(i + end, "<i4") for i in encoder.encode([t or "" for t in texts])]
+            decoded = [encoder.library.decode(i.tolist()) for i in ids]
+            yield pd.DataFrame({"ids": ids, "decoded": decoded})
 
-    return encode(text)
+    encoded = docs.drop("ids", "decoded").withColumn("_pieces", encode(F.col(text_col)))
+    return encoded.select("*", "_pieces.*").drop("_pieces")
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
@@ -208,14 +212,3 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
             yield pd.Series([library.decode([] if a is None else a.tolist()) for a in arrays], dtype=object)
 
     return decode(ids)
-
-
-def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
-    """docs with ids (the encoded text and an end id) and decoded (the text read back from the ids).
-
-    Every text is encoded whole.  Null and empty texts have the end id alone
-    and decode to an empty text.  Other columns and repeated rows pass
-    through; earlier columns named ids or decoded are replaced.
-    """
-    encoded = docs.withColumn("ids", encode_pieces(F.col(text_col), model))
-    return encoded.withColumn("decoded", decode_pieces(F.col("ids"), model))
