@@ -42,20 +42,19 @@ def letter_groups(word: str, size: int) -> list[str]:
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words (size 0) and letter groups of the batches' texts, counted by language."""
+    """Words (size 0) and letter groups of a partition's texts, counted by language."""
+    words: dict[str, Counter] = {}
     for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            words: Counter = Counter()
-            for text in texts:
-                words.update(words_in(text))
-            sizes = {0: words}
-            for size in range(1, LONGEST_GROUP + 1):
-                sizes[size] = Counter()
-                for word, n in words.items():
-                    for group in letter_groups(word, size):
-                        sizes[size][group] += n
-            for size, counts in sizes.items():
-                yield pd.DataFrame({"lang": lang, "size": size, "item": list(counts), "n": list(counts.values())})
+        for lang, text in zip(batch["lang"], batch["text"]):
+            words.setdefault(lang, Counter()).update(words_in(text))
+    for lang, counted in words.items():
+        sizes = {0: counted} | {size: Counter() for size in range(1, LONGEST_GROUP + 1)}
+        for size in range(1, LONGEST_GROUP + 1):
+            for word, n in counted.items():
+                for group in letter_groups(word, size):
+                    sizes[size][group] += n
+        for size, counts in sizes.items():
+            yield pd.DataFrame({"lang": lang, "size": size, "item": list(counts), "n": list(counts.values())})
 
 
 def train(labelled: DataFrame, id_col: str, text_col: str = "text", lang_col: str = "lang",
@@ -94,36 +93,34 @@ def train(labelled: DataFrame, id_col: str, text_col: str = "text", lang_col: st
     return {"languages": languages, "tables": tables}
 
 
-class _Scorer:
-    """Log frequencies by language for words, with the unseen words met so far."""
+class _Rows(dict):
+    """The row of each word in a table of scores by language; an unseen word is scored when it is first asked for."""
 
     def __init__(self, model: dict):
-        (self.known, known_scores), *self.groups = model["tables"]
-        self.scores = np.concatenate([known_scores, np.zeros((_CACHED_WORDS, known_scores.shape[1]), np.float32)])
-        self.fixed = len(known_scores)
-        self.met: dict[str, int] = {}
+        (self.known, scores), *self.groups = model["tables"]
+        self.scores = np.concatenate([scores, np.zeros((_CACHED_WORDS, scores.shape[1]), np.float32)])
+        super().__init__(self.known)
 
-    def _back_off(self, word: str) -> np.ndarray:
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        self.scores[row] = 0
         for size in range(len(self.groups), 0, -1):
             index, scores = self.groups[size - 1]
-            rows = [index[g] for g in letter_groups(word, size) if g in index]
-            if rows:
-                return scores[rows].mean(axis=0)
-        return np.zeros(self.scores.shape[1], np.float32)
+            found = [index[g] for g in letter_groups(word, size) if g in index]
+            if found:
+                self.scores[row] = np.add.reduce(scores[found]) / len(found)
+                break
+        return row
 
     def total(self, words: list[str]) -> np.ndarray:
-        """The sum over all words."""
+        """The sum of the words' scores, in parts that leave room for as many unseen words."""
         sums = np.zeros(self.scores.shape[1])
-        for word, n in Counter(words).items():
-            row = self.known.get(word)
-            if row is None:
-                row = self.met.get(word)
-            if row is None:
-                if len(self.met) == _CACHED_WORDS:
-                    self.met.clear()
-                row = self.met[word] = self.fixed + len(self.met)
-                self.scores[row] = self._back_off(word)
-            sums += n * self.scores[row]
+        for at in range(0, len(words), _CACHED_WORDS // 2):
+            part = words[at : at + _CACHED_WORDS // 2]
+            if len(self) + len(part) > len(self.scores):
+                self.clear()
+                self.update(self.known)
+            sums += self.scores[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(axis=0, dtype=np.float64)
         return sums
 
 
@@ -140,7 +137,7 @@ def identify_language(docs: DataFrame, model: dict, text_col: str = "text") -> D
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = _Scorer(model) if languages else None
+        scorer = _Rows(model) if languages else None
         for texts in batches:
             found = []
             for text in texts:

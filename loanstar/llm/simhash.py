@@ -114,14 +114,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
 
 
 def _fingerprint_groups(rows: DataFrame, max_distance: int) -> DataFrame:
-    """(fingerprint, component_id) from rows of (id, fingerprint)."""
+    """(fingerprint, root, component_id) from rows of (id, fingerprint); a root is one group, whatever its ids."""
     distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("least"))
     roots = link_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rooted.join(least, "root").select("fingerprint", "component_id")
+    return rooted.join(least, "root").select("fingerprint", "root", "component_id")
 
 
 def near_duplicates(
@@ -159,7 +159,7 @@ def keep_one_of_each(
     rows = marked.select(F.col(id_col).alias("id"), F.col(mark).alias("fingerprint"))
     groups = _fingerprint_groups(rows, max_distance)
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "fingerprint")).alias("first")
-    chosen = rows.distinct().join(groups, "fingerprint").groupBy("component_id").agg(first).select("first.*")
+    chosen = rows.distinct().join(groups, "fingerprint").groupBy("root").agg(first).select("first.*")
     order = Window.partitionBy(F.col(id_col), F.col(mark)).orderBy(F.lit(1))
     single = marked.withColumn("_copy", F.row_number().over(order)).where("_copy = 1")
     same = single[id_col].eqNullSafe(chosen["id"]) & (single[mark] == chosen["fingerprint"])
