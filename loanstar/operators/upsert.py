@@ -92,5 +92,10 @@ def _merge(spark: SparkSession, batch: DataFrame, columns: list[str], target_pat
 
 
 def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str]) -> DataFrame:
-    """Read a table written by merge_upsert with its declared schema, columns in order."""
+    """Read a table written by merge_upsert with its declared schema, columns in order.
+
+    A table that no row has been written to yet is empty.
+    """
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*columns)
     return spark.read.schema(schema).parquet(path).select(*columns)

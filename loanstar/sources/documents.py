@@ -16,9 +16,26 @@ LOANS_PATH = "$.loans"
 RATES_PATH = "$.data.rates"
 
 
+# Closes the array that a text is parsed in; no landed text contains it.
+_END = "end of landed document"
+
+
+def parsed(text: str | Column) -> Column:
+    """The one JSON value that a text holds, as VARIANT; NULL when it holds anything else.
+
+    The JSON parser stops after the first value, whatever follows.  The text
+    is therefore parsed as the first of two elements of an array: only if the
+    second one is the end mark has the text been read to its end.
+    """
+    value = F.col(text) if isinstance(text, str) else text
+    array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    read = F.filter(F.array(array), lambda a: (F.size(a) == 2) & (F.try_variant_get(F.get(a, F.lit(1)), "$", "string") == _END))
+    return F.get(F.get(read, F.lit(0)), F.lit(0))
+
+
 def parse_documents(df: DataFrame, text_col: str = "jsontext", doc_col: str = "doc") -> DataFrame:
     """Add the parsed document (NULL when the text is not valid JSON)."""
-    return df.withColumn(doc_col, F.expr(f"try_parse_json({text_col})"))
+    return df.withColumn(doc_col, parsed(text_col))
 
 
 def valid_documents(df: DataFrame, text_col: str = "jsontext", doc_col: str = "doc") -> DataFrame:
@@ -30,9 +47,9 @@ def valid_documents(df: DataFrame, text_col: str = "jsontext", doc_col: str = "d
     once to filter, once to project.  A generator is a barrier to that
     rewrite, so each document is parsed exactly once.
     """
-    parsed = F.filter(F.array(F.expr(f"try_parse_json({text_col})")), lambda d: d.isNotNull())
+    found = F.filter(F.array(parsed(text_col)), lambda d: d.isNotNull())
     keep = [c for c in df.columns if c != text_col]
-    return df.select(*keep, F.explode(parsed).alias(doc_col))
+    return df.select(*keep, F.explode(found).alias(doc_col))
 
 
 def loan_items(doc: str = "doc") -> Column:

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanstar.sources.documents import parsed
+
 DATE_PATTERN = "M-d-yyyy"
 
 
@@ -64,7 +66,7 @@ def loan_envelope(content: str | Column, snapshot_date: str | Column, upload_dat
     return F.to_json(F.struct(
         F.date_format(d, "yyyy-MM-dd").alias("snapshot_date"),
         F.date_format(upload_date, "yyyy-MM-dd").alias("uploaded_at"),
-        F.try_parse_json(c).alias("loans"),
+        parsed(c).alias("loans"),
     ))
 
 

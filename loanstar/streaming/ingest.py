@@ -53,17 +53,17 @@ def landing_table_stream(spark: SparkSession, folder: str, feed: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed's landing table read as a stream of files.
 
-    The table is <folder>/<feed>_landing.parquet plus any later increments
-    named <feed>_landing<suffix>.parquet; each new file is read once.
+    The table is <folder>/<feed>_landing.parquet, one file or a folder of part
+    files, plus any later increments named <feed>_landing<suffix>.parquet;
+    each new file is read once.
     """
     reader = (
         spark.readStream.schema(LANDING_SCHEMA)
-        .option("pathGlobFilter", f"{LANDING_TABLE[feed]}*.parquet")
         .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(F.lit(feed).alias("feed"), "file_path", "file_modified", "jsontext")
+    return reader.parquet(f"{folder.rstrip('/')}/{LANDING_TABLE[feed]}*.parquet").select(F.lit(feed).alias("feed"), "file_path", "file_modified", "jsontext")
 
 
 def landing_file_stream(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
