@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.llm import language, packing, pieces, pii, quality, sharding, simhash, warc
+from loanstar.llm import language, minhash, packing, pieces, pii, quality, sharding, simhash, warc
 from loanstar.llm.expressions import let
 from loanstar.session import job
 from loanstar.sources.tables import read_table
@@ -119,3 +119,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id among its near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+@job
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near-duplicates: texts whose five-word shingles are at least 80% alike."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"))
