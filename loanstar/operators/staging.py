@@ -120,55 +120,64 @@ def _typed(text: Column, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def loan_elements(landing: DataFrame) -> DataFrame:
+def loan_elements(landing: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """Valid loan documents exploded to one row per loans element.
 
-    Output: file_path, file_modified, pos, snapshot_text, uploaded_text, loan
-    (variant).  Malformed documents and documents without loans add nothing.
+    Output: file_path, file_modified, malformed, pos, snapshot_text,
+    uploaded_text, loan (variant).  Documents without loans add nothing, nor
+    do malformed ones, unless keep_malformed asks for one empty row of each.
     """
-    docs = valid_documents(landing.select("file_path", "file_modified", "jsontext"))
+    docs = valid_documents(landing.select("file_path", "file_modified", "jsontext"), keep_malformed=keep_malformed)
+    malformed = F.col("doc").isNull()
+    items = F.when(malformed, F.expr("array(cast(null as variant))")).otherwise(loan_items("doc"))
     return docs.select(
         "file_path",
         "file_modified",
+        malformed.alias("malformed"),
         json_string("doc", "$.snapshot_date").alias("snapshot_text"),
         json_string("doc", "$.uploaded_at").alias("uploaded_text"),
-        F.posexplode(loan_items("doc")).alias("pos", "loan"),
+        F.posexplode(items).alias("pos", "loan"),
     )
 
 
-def loan_candidates(landing: DataFrame, feed: LoanFeed, keep_text: bool = False) -> DataFrame:
+def loan_candidates(landing: DataFrame, feed: LoanFeed, with_faults: bool = False) -> DataFrame:
     """One typed row per loan element of every valid document, before collapsing.
 
-    With keep_text the raw text of every field is kept as `<name>__text`,
-    for reporting values that failed typing.
+    with_faults adds failed, the names of the columns whose value is present
+    but failed typing, and malformed, which marks one empty row for every
+    document that is not valid JSON.
     """
-    elems = loan_elements(landing)
+    elems = loan_elements(landing, keep_malformed=with_faults)
     # All fields in one pass over each loan object: a cast to a struct of strings
     # (exact, case-sensitive keys) instead of one path lookup per field.
     as_text = "struct<" + ",".join(f"`{f.key}`:string" for f in feed.fields) + ">"
+    faults = ["malformed"] if with_faults else []
     raw = elems.select(
-        *LINEAGE,
+        *LINEAGE, *faults,
         text_to_date(F.col("snapshot_text")).alias("snapshot_date"),
         text_to_date(F.col("uploaded_text")).alias("uploaded_at"),
         F.expr(f"try_variant_get(loan, '$', '{as_text}')").alias("__fields"),
     ).select(
-        *LINEAGE, "snapshot_date", "uploaded_at",
+        *LINEAGE, *faults, "snapshot_date", "uploaded_at",
         *[F.col("__fields").getField(f.key).alias(f"{f.name}__text") for f in feed.fields],
     )
     typed = [_typed(F.col(f"{f.name}__text"), f.kind).alias(f.name) for f in feed.fields]
     extra = []
     if feed.name == "ida":
         extra.append(F.substring(F.col("credit_number__text"), 1, 4).alias("credit_type"))
-    out = raw.select(
+    if with_faults:
+        failed = [F.when(F.col(f"{f.name}__text").isNotNull() & _typed(F.col(f"{f.name}__text"), f.kind).isNull(), F.lit(f.name))
+                  for f in feed.fields if f.kind != "string"]
+        faults.append(F.array_compact(F.array(*failed)).alias("failed"))
+    return raw.select(
         surrogate_key(F.col(f"{feed.number}__text"), "snapshot_date").alias("loan_snapshot_id"),
         *typed,
         *extra,
         "snapshot_date",
         "uploaded_at",
         *LINEAGE,
-        *([F.col(f"{f.name}__text") for f in feed.fields] if keep_text else []),
+        *faults,
     )
-    return out
 
 
 # The latest delivery wins: upload date, then file time, then path, then array position.
@@ -201,18 +210,18 @@ def stage_loans(landing: DataFrame, feed: LoanFeed, with_lineage: bool = False)
     return collapse_candidates(loan_candidates(landing, feed), feed, with_lineage)
 
 
-def typing_failures(candidates_with_text: DataFrame, feed: LoanFeed) -> DataFrame:
+def typing_failures(candidates: DataFrame, feed: LoanFeed) -> DataFrame:
     """Per column, how many present values (not JSON null, not missing) failed typing.
 
-    Input: loan_candidates(..., keep_text=True).  One aggregate pass; the
+    Input: loan_candidates(..., with_faults=True).  One aggregate pass; the
     output has one row per typed column (strings never fail).
     """
     checks = [f for f in feed.fields if f.kind != "string"]
     aggs = [
-        F.count_if(F.col(f"{f.name}__text").isNotNull() & F.col(f.name).isNull()).alias(f.name)
+        F.count_if(F.array_contains("failed", f.name)).alias(f.name)
         for f in checks
     ]
-    wide = candidates_with_text.agg(*aggs)
+    wide = candidates.agg(*aggs)
     stack = ", ".join(f"'{f.name}', `{f.name}`" for f in checks)
     return wide.select(
         F.lit(feed.name).alias("feed"),
@@ -230,20 +239,28 @@ FX_COLUMNS = ["fx_rate_id", "uploaded_at", "base_currency", "quote_currency", "f
 FX_WINNER_ORDER = ["uploaded_at", "reported_at", "file_modified", "file_path"]
 
 
-def fx_candidates(landing: DataFrame) -> DataFrame:
-    """One typed row per data.rates entry of every valid FX document."""
-    docs = valid_documents(landing.select("file_path", "file_modified", "jsontext"))
+def fx_candidates(landing: DataFrame, with_faults: bool = False) -> DataFrame:
+    """One typed row per data.rates entry of every valid FX document.
+
+    with_faults adds malformed, which marks one empty row for every document
+    that is not valid JSON.
+    """
+    docs = valid_documents(landing.select("file_path", "file_modified", "jsontext"), keep_malformed=with_faults)
+    malformed = F.col("doc").isNull()
+    items = F.when(malformed, F.expr("map('', cast(null as variant))")).otherwise(rate_items("doc"))
     entries = docs.select(
         "file_path",
         "file_modified",
+        malformed.alias("malformed"),
         text_to_timestamp(json_string("doc", "$.uploaded_at")).alias("uploaded_at"),
         json_string("doc", "$.data.base").alias("base_currency"),
         epoch_seconds_to_timestamp("doc", "$.data.timestamp").alias("reported_at"),
-        F.explode(rate_items("doc")).alias("quote_currency", "rate"),
+        F.explode(items).alias("quote_currency", "rate"),
     )
     typed = entries.select(
         "file_path",
         "file_modified",
+        *(["malformed"] if with_faults else []),
         "uploaded_at",
         "base_currency",
         "quote_currency",
@@ -262,12 +279,17 @@ FX_PARTITION = "reported_month"
 
 
 def stage_fx(landing: DataFrame, with_lineage: bool = False) -> DataFrame:
-    """The FX staging table: one row per (base, quote, reported date).
+    """The FX staging table: one row per (base, quote, reported date)."""
+    return collapse_rates(fx_candidates(landing), with_lineage)
+
+
+def collapse_rates(candidates: DataFrame, with_lineage: bool = False) -> DataFrame:
+    """One row per fx_rate_id: the latest fetch among the candidates.
 
     with_lineage adds file_path, file_modified and the storage partition
     column reported_month, as kept in the stored table for later upserts.
     """
-    latest = keep_latest(fx_candidates(landing), "fx_rate_id", FX_WINNER_ORDER)
+    latest = keep_latest(candidates, "fx_rate_id", FX_WINNER_ORDER)
     lineage = [
         "file_path", "file_modified", F.trunc("reported_date", "month").alias(FX_PARTITION)
     ] if with_lineage else []

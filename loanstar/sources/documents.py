@@ -38,16 +38,18 @@ def parse_documents(df: DataFrame, text_col: str = "jsontext", doc_col: str = "d
     return df.withColumn(doc_col, parsed(text_col))
 
 
-def valid_documents(df: DataFrame, text_col: str = "jsontext", doc_col: str = "doc") -> DataFrame:
+def valid_documents(df: DataFrame, text_col: str = "jsontext", doc_col: str = "doc", keep_malformed: bool = False) -> DataFrame:
     """Rows whose text is valid JSON, with the parsed document; the text column is dropped.
 
+    With keep_malformed the other rows stay too, their document NULL.
+
     The parse sits inside a generator (explode of a one-element array with
     NULL removed).  A plain filter on the parsed column would be pushed below
     the projection by the optimizer, which then parses every document twice:
     once to filter, once to project.  A generator is a barrier to that
     rewrite, so each document is parsed exactly once.
     """
-    found = F.filter(F.array(parsed(text_col)), lambda d: d.isNotNull())
+    found = F.filter(F.array(parsed(text_col)), lambda d: d.isNotNull() | F.lit(keep_malformed))
     keep = [c for c in df.columns if c != text_col]
     return df.select(*keep, F.explode(found).alias(doc_col))
 

@@ -7,6 +7,9 @@ written table, not from the raw documents.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +55,14 @@ def malformed_documents(landing: DataFrame) -> DataFrame:
     return bad.dropDuplicates(keys)
 
 
-def write_quarantine(landing: DataFrame, path: str) -> DataFrame:
-    """Append malformed documents with their file path to a quarantine table."""
-    bad = malformed_documents(landing).withColumn("quarantined_reason", F.lit("malformed_json"))
-    bad.write.mode("append").parquet(path)
-    return read_table_at(landing.sparkSession, path)
+def write_quarantine(landing: DataFrame, malformed: DataFrame, path: str) -> None:
+    """Write the landed rows of malformed files, one per file, to a quarantine table.
+
+    malformed: the files (file_path, and feed where landing holds several) that
+    an earlier parse could not read; their texts are not parsed again.
+    """
+    keys = [c for c in ("feed", "file_path") if c in malformed.columns]
+    files = malformed.select(*[F.col(k).alias(f"bad_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"bad_{k}")) for k in keys])
+    bad = landing.join(files, same, "left_semi").dropDuplicates(keys)
+    bad.withColumn("quarantined_reason", F.lit("malformed_json")).write.mode("overwrite").parquet(path)

@@ -20,6 +20,9 @@ resumes from the checkpoint without losing or repeating work.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +33,15 @@ from loanstar.operators.staging import (
     FX_WINNER_ORDER,
     LOAN_FEEDS,
     LOAN_WINNER_ORDER,
+    collapse_candidates,
+    collapse_rates,
+    fx_candidates,
     keep_latest,
-    stage_fx,
-    stage_loans,
+    loan_candidates,
 )
 from loanstar.operators.upsert import merge_upsert, table_exists
 from loanstar.sources.documents import document_status, parse_documents
-from loanstar.sources.sinks import malformed_documents
+from loanstar.sources.sinks import write_quarantine
 from loanstar.sources.tables import LANDING_TABLE
 
 LANDING_SCHEMA = T.StructType([
@@ -109,16 +114,27 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
         "feed", "file_path", "file_modified", "jsontext")
 
 
+@contextmanager
+def _staged(batch: DataFrame, feed: str, quarantine: str) -> Iterator[DataFrame]:
+    """The staged rows of a micro-batch, parsed once; its malformed documents go to the quarantine."""
+    loans = LOAN_FEEDS.get(feed)
+    found = loan_candidates(batch, loans, with_faults=True) if loans else fx_candidates(batch, with_faults=True)
+    found = found.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_quarantine(batch, found.where("malformed").select("file_path"), quarantine)
+        rows = found.where("not malformed")
+        yield collapse_candidates(rows, loans, with_lineage=True) if loans else collapse_rates(rows, with_lineage=True)
+    finally:
+        found.unpersist()
+
+
 def _stage_and_upsert(feed: str, target: str, quarantine: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        bad = malformed_documents(batch)
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        if feed == "fx":
-            merge_upsert(stage_fx(batch, with_lineage=True), target, "fx_rate_id", FX_WINNER_ORDER,
-                         FX_PARTITION)
-        else:
-            merge_upsert(stage_loans(batch, LOAN_FEEDS[feed], with_lineage=True), target,
-                         "loan_snapshot_id", LOAN_WINNER_ORDER, "snapshot_date")
+        with _staged(batch, feed, f"{quarantine}/batch_id={batch_id}") as rows:
+            if feed == "fx":
+                merge_upsert(rows, target, "fx_rate_id", FX_WINNER_ORDER, FX_PARTITION)
+            else:
+                merge_upsert(rows, target, "loan_snapshot_id", LOAN_WINNER_ORDER, "snapshot_date")
 
     return upsert
 
@@ -165,10 +181,7 @@ def latest_rates(staged: DataFrame) -> DataFrame:
 def _upsert_and_refresh_latest(staged_path: str, latest_root: str, quarantine: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        malformed_documents(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        # Staged once, used for the upsert and for the currency pairs it touches.
-        staged_batch = stage_fx(batch, with_lineage=True).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with _staged(batch, "fx", f"{quarantine}/batch_id={batch_id}") as staged_batch:
             merge_upsert(staged_batch, staged_path, "fx_rate_id", FX_WINNER_ORDER, FX_PARTITION)
             if not table_exists(spark, staged_path):
                 return
@@ -183,8 +196,6 @@ def _upsert_and_refresh_latest(staged_path: str, latest_root: str, quarantine: s
                 fresh = kept.unionByName(fresh)
             # A new version per batch: the table read in this batch is never overwritten.
             fresh.write.mode("overwrite").parquet(latest_versions_path(latest_root, batch_id))
-        finally:
-            staged_batch.unpersist()
 
     return handle
 
