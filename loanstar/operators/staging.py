@@ -194,14 +194,12 @@ def keep_latest(df: DataFrame, key: str | list[str], latest_first: list[str]) ->
 def collapse_candidates(candidates: DataFrame, feed: LoanFeed, with_lineage: bool = False) -> DataFrame:
     """One row per loan_snapshot_id: the latest delivery among the candidates.
 
-    The key is a hash of (loan number, snapshot date), so all rows of a key
-    share a loan number.  Grouping by (number, key) is the same grouping, and
-    it lets the shuffle hash on the loan number alone: the history's window
-    per loan then reuses this partitioning instead of shuffling again.
+    Each task first drops what is not the latest of its own rows.  Loans
+    without a number share one key per snapshot date, so however many there
+    are, hardly any of them is shuffled, and one row a date is left.
     """
     cols = feed.output_columns() + (LINEAGE if with_lineage else [])
-    latest = keep_latest(candidates.select(*feed.output_columns(), *LINEAGE).repartition(feed.number),
-                         [feed.number, "loan_snapshot_id"], LOAN_WINNER_ORDER)
+    latest = keep_latest(candidates.select(*feed.output_columns(), *LINEAGE), "loan_snapshot_id", LOAN_WINNER_ORDER)
     return latest.select(*cols)
 
 
