@@ -29,13 +29,38 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}+"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-#: Long values with a digit: what may be an identifier of another kind.
+#: Long values with a digit: what may be an identifier of another kind, whatever stands before it.
 CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
 KINDS = ("email", "ip", "card", "phone", "identifier")
 
-# Words that introduce a secret or an account, and words that introduce a public number.
-PRIVATE_WORDS = "token secret password passwort contraseña key pin iban bic ssn passport account konto cuenta compte"
+# Words that introduce a secret, an account or a phone, and words that introduce a public number.
+PRIVATE_WORDS = (
+    "token secret password passwort contraseña key pin iban bic ssn passport account konto cuenta compte "
+    "tel phone telephone telefon teléfono téléphone mobile fax"
+)
 PUBLIC_WORDS = "isbn issn doi version page seite página order figure table chapter license"
+#: May stand between such a word and its value.
+LINKS = "number no nr nummer número numéro code is ist es est"
+
+
+def _one_of(words: str) -> str:
+    return rf"(?<!\p{{L}})(?iu:{'|'.join(words.split())})(?!\p{{L}})(?:[\s_]*+(?iu:{'|'.join(LINKS.split())})(?!\p{{L}})\.?+)?+"
+
+
+_GAP = r"[\s:=#\"']{1,5}+"
+_ASSIGNED = r"[\p{L}_\]\"'][0-9]{0,3}+\x20?+[=:]\x20?+[\"']?+"
+_GROUPED_IBAN = r"[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?(?<=[0-9][A-Z]{0,3})(?![A-Za-z0-9])"
+_GROUPED_NUMBER = r"[+(]{0,2}+[0-9]{1,8}+(?:(?:\)\x20?+|[\x20./-])\(?+[0-9]{1,8}+)++(?![A-Za-z0-9_])"
+_SHORT_RUN = r"(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{4,}+"
+_VALUE = f"(?:{_GROUPED_IBAN}|{_GROUPED_NUMBER}|{_SHORT_RUN})"
+#: What introduces a value, and values of any length right after it.  Without
+#: a digit only bank codes and quoted passwords count.
+INTRODUCTION = f"(?:{_one_of(PRIVATE_WORDS)}{_GAP}|{_ASSIGNED})"
+INTRODUCED = (
+    rf"(?:{_one_of('password passwort contraseña secret')}{_GAP}(?<=[=:]\s{{0,2}}[\"'])[^\"'\n]{{4,64}}+(?=[\"'])"
+    rf"|{_one_of('bic')}{_GAP}[A-Z]{{6}}[A-Z0-9]{{2}}(?:[A-Z0-9]{{3}})?+(?![A-Za-z0-9])"
+    rf"|{INTRODUCTION}{_VALUE})"
+)
 BEFORE = 40
 VOTES = ("form", "words", "writing")
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, value: string>>"
@@ -105,17 +130,23 @@ def fixed_spans(text: Column) -> Column:
 
 def _candidates(text: Column, fixed: Column) -> Column:
     """Possible identifiers outside of the fixed spans, with what the labelers and the classifier look at."""
-    found = F.filter(
-        _matches(text, CANDIDATE, "identifier"),
-        lambda c: ~F.exists(fixed, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])),
-    )
+
+    def apart(spans: Column, others: Column) -> Column:
+        return F.filter(spans, lambda c: ~F.exists(others, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+
+    def value_alone(match: Column) -> Column:
+        value = F.regexp_replace(match["value"], f"^{INTRODUCTION}", "")
+        return F.struct(match["kind"].alias("kind"), (match["end"] - F.length(value)).alias("start"), match["end"].alias("end"), value.alias("value"))
+
+    introduced = F.transform(_matches(text, INTRODUCED, "identifier"), value_alone)
+    found = let(introduced, lambda near: apart(F.array_sort(F.concat(near, apart(_matches(text, CANDIDATE, "identifier"), near))), fixed))
 
     def describe(c: Column) -> Column:
         value = c["value"]
         start = F.greatest(c["start"] - BEFORE, F.lit(0))
         before = F.lower(F.substring(text, (start + 1).cast("int"), (c["start"] - start).cast("int")))
         digits, length = F.length(_digits(value)), F.length(value)
-        listed = lambda words: F.regexp_like(before, F.lit(rf"(?<!\p{{L}})(?:{'|'.join(words.split())})(?!\p{{L}})[^\p{{L}}]*$"))
+        listed = lambda words: F.regexp_like(before, F.lit(rf"{_one_of(words)}[^\p{{L}}]*$"))
         return F.struct(
             c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), value.alias("value"),
             F.when(F.regexp_like(value, F.lit("^(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64})$")), 1)
@@ -130,6 +161,8 @@ def _candidates(text: Column, fixed: Column) -> Column:
     return F.transform(found, describe)
 
 
+#: Texts without any of this have no spans.
+_WORTH_IT = "[0-9@]|(?iu:password|passwort|contraseña|secret|bic)"
 FEATURES = ("length_step", "digit_share", "letters")
 
 
@@ -162,8 +195,8 @@ def estimate_reliability(patterns: dict[tuple[int, ...], int], rounds: int = 50)
 def train(docs: DataFrame, text_col: str = "text") -> dict:
     """The span classifier: log odds for each feature value, learned from the candidates of all documents."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    digits = docs.select(text.alias("text")).where(F.regexp_like("text", F.lit("[0-9]")))
-    spans = digits.select(F.inline(_candidates(F.col("text"), fixed_spans(F.col("text")))))
+    worth_it = docs.select(text.alias("text")).where(F.regexp_like("text", F.lit(_WORTH_IT)))
+    spans = worth_it.select(F.inline(_candidates(F.col("text"), fixed_spans(F.col("text")))))
     cells = [(r, r["n"]) for r in spans.groupBy(*VOTES, *FEATURES).agg(F.count(F.lit(1)).alias("n")).collect()]
     patterns: dict[tuple[int, ...], int] = {}
     for cell, n in cells:
@@ -209,7 +242,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", model: dict | No
         plain = F.transform(learned, lambda c: F.struct(*(c[n].alias(n) for n in ("kind", "start", "end", "value"))))
         return F.concat(fixed, plain)
 
-    spans = F.when(F.regexp_like(text, F.lit("[0-9@]")), let(fixed_spans(text), with_learned))
+    spans = F.when(F.regexp_like(text, F.lit(_WORTH_IT)), let(fixed_spans(text), with_learned))
     return docs.withColumn("personal_data", F.coalesce(spans, F.expr(f"cast(array() as {_SPANS})")))
 
 

@@ -116,6 +116,32 @@ def test_learned_spans_add_secrets_and_redaction_removes_all(spark):
     assert pii.find_personal_data(docs.limit(0)).count() == 0
 
 
+# Made up for the test: nobody's numbers or passwords.  The value is in braces.
+INTRODUCED = [
+    'token = "{a81f}"', "secret: {x7-k2}", 'password = "{hunter2x9}"', "password: '{correct horse!}'", "Passwort: {geheim77}",
+    "contraseña: {gato2024x}", "api_key={k3y9}", "PIN: {4821}", "IBAN {DE89 3704 0044 0532 0130 00} and", "iban: {GB82 WEST 1234 5698 7654 32}.",
+    "BIC {DEUTDEFF}", "SSN: {123-45-6789}", '{{"ssn":"{123-45-6789}"}}', "ssn is {123 45 6789}, then", "passport {C01X00T47}", "passport no. {C01X00T47}",
+    "account: {200123456789}", "account number {5512}", "Konto {1234567890}", "cuenta {0049-1500-05}", "compte {30006000011}",
+    "tel {(555) 123-4567}", "phone: {555-0134}", "telephone {555 0134}", "Telefon {030 1234567}", "teléfono {91 555 01 34}",
+    "téléphone {01 55 50 13 42}", "mobile {0171 5550134}", "fax {555.0134}",
+]
+
+
+def marked(text):
+    """A text without its braces, and the value in them."""
+    value = re.search(r"\{([^{}]+)\}", text)[1]
+    return text.replace("{" + value + "}", value), value
+
+
+def test_short_and_grouped_values_after_private_words_are_candidates(spark):
+    assert {w for w in pii.PRIVATE_WORDS.split() if not any(w in t.lower() for t in INTRODUCED)} == set()
+    cases = [marked(t) for t in INTRODUCED]
+    docs = spark.createDataFrame(cases, "text string, value string")
+    got = docs.select("text", "value", pii._candidates(F.col("text"), pii.fixed_spans(F.col("text"))).alias("found")).collect()
+    for text, value, found in got:
+        assert [(c["value"], text[c["start"] : c["end"]], c["words"]) for c in found] == [(value, value, 1)], text
+
+
 def test_reliable_labelers_outweigh_an_unreliable_one():
     patterns = {(1, 1, 0): 50, (1, 1, 1): 50, (0, 0, 1): 50, (0, 0, 0): 50}
     chance = pii.estimate_reliability(patterns)
