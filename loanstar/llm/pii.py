@@ -6,7 +6,9 @@ have no fixed form.  Candidates for them get votes from three weak labelers:
 the form of the value, a list of words before it, and the way it is written
 into the text.  Expectation-maximisation estimates how reliable each labeler
 is from how they agree over all documents; the resulting probabilities train
-a classifier of the spans' own features, which has the last word.
+a classifier, which has the last word.  It looks at what stands before a span
+and at the span itself, so equal values can be private in one place and public
+in another.
 
 Spans are found, judged and removed with Spark expressions.  The driver sees
 one count for each combination of votes and features, a few hundred at most.
@@ -62,7 +64,14 @@ INTRODUCED = (
     rf"|{INTRODUCTION}{_VALUE})"
 )
 BEFORE = 40
-VOTES = ("form", "words", "writing")
+#: Shorter values are no secrets by their form alone.
+LONG = 12
+#: The labelers, and the least and the most log odds that a vote of each can
+#: have.  A listed word outweighs the other two, and the form outweighs the
+#: writing, however rare or common a kind of value is in the documents.
+VOTES = {"form": (1.0, 2.0), "words": (3.0, 6.0), "writing": (0.05, 0.45)}
+#: The most log odds that a span's length and characters add to the votes.
+MOST_BY_LOOKS = 0.4
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, value: string>>"
 
 
@@ -150,9 +159,10 @@ def _candidates(text: Column, fixed: Column) -> Column:
         return F.struct(
             c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), value.alias("value"),
             F.when(F.regexp_like(value, F.lit("^(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64})$")), 1)
-            .when((digits >= 4) & (length - digits >= 4), 1).when(digits == length, 0).otherwise(-1).alias("form"),
+            .when((digits >= 4) & (length - digits >= 4), 1)
+            .when((digits == length) | (length < LONG), 0).otherwise(-1).alias("form"),
             F.when(listed(PRIVATE_WORDS), 1).when(listed(PUBLIC_WORDS), 0).otherwise(-1).alias("words"),
-            F.when(F.regexp_like(before, F.lit("[=:]\\s*[\"']?$")), 1).otherwise(0).alias("writing"),
+            F.when(F.regexp_like(before, F.lit("[=:]\\s*[\"']?$")), 1).otherwise(-1).alias("writing"),
             F.least(F.floor(length / 8), F.lit(9)).cast("int").alias("length_step"),
             F.floor(10 * digits / length).cast("int").alias("digit_share"),
             F.regexp_like(value, F.lit("[A-Za-z]")).cast("int").alias("letters"),
@@ -166,34 +176,39 @@ _WORTH_IT = "[0-9@]|(?iu:password|passwort|contraseña|secret|bic)"
 FEATURES = ("length_step", "digit_share", "letters")
 
 
+def vote_odds(patterns: dict[tuple[int, ...], int], chance: dict[tuple[int, ...], float]) -> list[dict[int, float]]:
+    """For each labeler, the log odds of personal data that its votes stand for, within the bounds in VOTES."""
+    yes = sum(n * chance[p] for p, n in patterns.items())
+    no = sum(patterns.values()) - yes
+    odds = []
+    for i, (least, most) in enumerate(VOTES.values()):
+        odds.append({-1: 0.0})
+        for vote, sign in ((0, -1), (1, 1)):
+            right = sum(n * chance[p] for p, n in patterns.items() if p[i] == vote)
+            wrong = sum(n * (1 - chance[p]) for p, n in patterns.items() if p[i] == vote)
+            learned = log((right + 1) / (yes + 2)) - log((wrong + 1) / (no + 2))
+            odds[i][vote] = sign * min(most, max(least, sign * learned))
+    return odds
+
+
 def estimate_reliability(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """The probability of personal data for each pattern of votes (1 yes, 0 no, -1 no vote).
 
     Expectation-maximisation over labelers that err independently: the
     probabilities weigh the votes, and the weighted votes re-estimate how often
     each labeler says yes for personal and for other data.  It starts from the
-    share of yes votes.
+    share of yes votes.  How common personal data is does not count, so that
+    many plain numbers do not outvote a few accounts.
     """
     chance = {p: (1 + sum(v == 1 for v in p)) / (2 + sum(v >= 0 for v in p)) for p in patterns}
     for _ in range(rounds):
-        yes = sum(n * chance[p] for p, n in patterns.items())
-        no = sum(patterns.values()) - yes
-        score = dict.fromkeys(patterns, log((yes + 1) / (no + 1)))
-        for i in range(len(VOTES)):
-            cast = {(c, v): 1.0 for c in (0, 1) for v in (0, 1)}
-            for p, n in patterns.items():
-                if p[i] >= 0:
-                    cast[1, p[i]] += n * chance[p]
-                    cast[0, p[i]] += n * (1 - chance[p])
-            for p in patterns:
-                if p[i] >= 0:
-                    score[p] += log(cast[1, p[i]] / (cast[1, 0] + cast[1, 1])) - log(cast[0, p[i]] / (cast[0, 0] + cast[0, 1]))
-        chance = {p: 1 / (1 + exp(-max(-50.0, min(50.0, s)))) for p, s in score.items()}
+        odds = vote_odds(patterns, chance)
+        chance = {p: 1 / (1 + exp(-sum(o[v] for o, v in zip(odds, p)))) for p in patterns}
     return chance
 
 
 def train(docs: DataFrame, text_col: str = "text") -> dict:
-    """The span classifier: log odds for each feature value, learned from the candidates of all documents."""
+    """The span classifier: log odds for each vote and each feature value, learned from the candidates of all documents."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     worth_it = docs.select(text.alias("text")).where(F.regexp_like("text", F.lit(_WORTH_IT)))
     spans = worth_it.select(F.inline(_candidates(F.col("text"), fixed_spans(F.col("text")))))
@@ -212,17 +227,21 @@ def train(docs: DataFrame, text_col: str = "text") -> dict:
             for f in FEATURES:
                 seen[f].setdefault(cell[f], [0.5, 0.5])[c] += weight
     odds = {f: {value: log(w[1] / totals[1]) - log(w[0] / totals[0]) for value, w in values.items()} for f, values in seen.items()}
-    return {"prior": log(totals[1] / totals[0]), "odds": odds}
+    return {"votes": dict(zip(VOTES, vote_odds(patterns, chance))), "looks": odds}
 
 
 def _is_personal(span: Column, model: dict) -> Column:
-    score = F.lit(float(model["prior"]))
-    for feature, values in model["odds"].items():
-        value = F.lit(0.0)
-        for key, odds in values.items():
-            value = F.when(span[feature] == key, odds).otherwise(value)
-        score = score + value
-    return score > 0
+    def total(odds_of: dict) -> Column:
+        score = F.lit(0.0)
+        for feature, values in odds_of.items():
+            value = F.lit(0.0)
+            for key, odds in values.items():
+                value = F.when(span[feature] == key, float(odds)).otherwise(value)
+            score = score + value
+        return score
+
+    looks = F.greatest(F.lit(-MOST_BY_LOOKS), F.least(F.lit(MOST_BY_LOOKS), total(model["looks"])))
+    return total(model["votes"]) + looks > 0
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", model: dict | None = None) -> DataFrame:

@@ -142,6 +142,20 @@ def test_short_and_grouped_values_after_private_words_are_candidates(spark):
         assert [(c["value"], text[c["start"] : c["end"]], c["words"]) for c in found] == [(value, value, 1)], text
 
 
+def test_equal_looking_values_are_judged_by_what_stands_before_them(spark):
+    number = lambda i: str(200123456789 + 7 * i)
+    # Made up for the test: few accounts among many plain numbers, and a secret's digits as a version.
+    private = [f"the account: {number(i)} is hers" for i in range(5)] + [f"Konto {number(i)} ist neu" for i in range(5)]
+    public = [f"they counted {number(i)} grains" for i in range(400)] + [f"see page {number(i)}" for i in range(5)] + [f"n = {number(i)}" for i in range(20)]
+    code = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    secrets = [f'token = "{code[i:] + code[:i]}"' for i in range(40)]
+    rows = [(t, True) for t in [*private, *secrets, f"it was {code} then"]] + [(t, False) for t in [*public, f"version {code}"]]
+    rows += [(marked(t)[0], True) for t in INTRODUCED]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "text string, private boolean"))
+    got = found.select("text", "private", F.size("personal_data")).collect()
+    assert [(text, n) for text, is_private, n in got if n != is_private] == []
+
+
 def test_reliable_labelers_outweigh_an_unreliable_one():
     patterns = {(1, 1, 0): 50, (1, 1, 1): 50, (0, 0, 1): 50, (0, 0, 0): 50}
     chance = pii.estimate_reliability(patterns)
