@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.llm import language, packing, pii, quality, simhash
+from loanstar.llm import language, packing, pieces, pii, quality, simhash
 from loanstar.session import job, work_path
 from loanstar.sources.sinks import publish_table
 from loanstar.sources.tables import read_table
@@ -49,8 +49,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @job
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their token count, length bucket, batch and place in it."""
-    return packing.pack_by_length(docs.withColumn("n_tokens", packing.token_count(F.col("text"))), "n_tokens", ["doc_id"])
+    """All documents with their count of SentencePiece tokens, length bucket, batch and place in it."""
+    counted = docs.withColumn("n_tokens", pieces.token_count(F.col("text"), pieces.read_model()))
+    counted = publish_table(counted, f"{work_path(spark, 'packing')}/counted")
+    return packing.pack_by_length(counted, "n_tokens", ["doc_id"])
 
 
 STAGES = [

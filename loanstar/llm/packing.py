@@ -9,7 +9,7 @@ budget.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstar.llm.numbering import number_within
@@ -18,11 +18,6 @@ BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
 
-def token_count(text: Column) -> Column:
-    """Words and single punctuation marks or symbols of a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]")), F.lit(0)).cast("long")
-
-
 def best_boundaries(histogram: list[tuple[int, int]], buckets: int) -> list[int]:
     """The upper bucket boundaries, ascending, that minimise padding over (length, documents) pairs.
 
@@ -75,7 +70,8 @@ def pack_by_length(
     at the bucket's padded length; a document above the budget is a batch of
     its own, and none is cut or dropped.  A null length counts as 0.  `key`
     names the columns that tell documents apart; they decide the random order.
-    The driver sees one number per distinct length, not per document.
+    The driver sees one number per distinct length, not per document.  docs is
+    read several times, so lengths that are costly to find belong in a table.
     """
     tokens = F.coalesce(F.col(length), F.lit(0))
     histogram = [(r.length, r.documents) for r in docs.groupBy(tokens.alias("length")).agg(F.count(F.lit(1)).alias("documents")).collect()]

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import itertools
+import os
 import re
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Above all ranks: the pair makes no piece.
@@ -36,6 +38,12 @@ _TOGETHER = 8_192
 _CACHED_WORDS = 200_000
 
 
+def read_model(tokenizer_dir: str | None = None) -> bytes:
+    """The model file in tokenizer_dir, which defaults to the environment variable TOKENIZER_DIR."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
+        return file.read()
+
+
 class PieceEncoder:
     """Encodes texts exactly as the sentencepiece library does for a BPE model without normalisation."""
 
@@ -202,6 +210,18 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     return encoded.select("*", "_pieces.*").drop("_pieces")
 
 
+def token_count(text: Column, model: bytes) -> Column:
+    """How many ids encode_documents gives a text, the end id included."""
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = PieceEncoder(model)
+        for texts in batches:
+            yield pd.Series([len(ids) // 4 + 1 for ids in encoder.encode([t or "" for t in texts])], dtype="int64")
+
+    return count(text)
+
+
 def decode_pieces(ids: Column, model: bytes) -> Column:
     """The text of an array of ids; control ids leave no text, null counts as no ids."""
 

@@ -7,17 +7,15 @@ labels or places that can be compared between runs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.llm import language, minhash, packing, pieces, pii, quality, sharding, simhash, warc
 from loanstar.llm.expressions import let
-from loanstar.session import job
+from loanstar.session import job, work_path
+from loanstar.sources.sinks import publish_table
 from loanstar.sources.tables import read_table
 
-PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 16
 
 
@@ -31,9 +29,8 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 
     tokenizer_dir holds the model file; it defaults to the environment variable TOKENIZER_DIR.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
-        model = file.read()
-    docs = pieces.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = pieces.encode_documents(docs, pieces.read_model(tokenizer_dir))
     return docs.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -52,9 +49,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's length bucket, batch and place in it, for batches with the least padding."""
-    docs = read_table(spark, folder, "documents").select("doc_id", packing.token_count(F.col("text")).alias("n_tokens"))
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's length in SentencePiece tokens, its bucket, batch and place in it, for the least padding.
+
+    tokenizer_dir is that of encoded_documents.
+    """
+    n_tokens = pieces.token_count(F.col("text"), pieces.read_model(tokenizer_dir))
+    docs = read_table(spark, folder, "documents").select("doc_id", n_tokens.alias("n_tokens"))
+    docs = publish_table(docs, f"{work_path(spark, 'packing')}/lengths")
     return packing.pack_by_length(docs, "n_tokens", ["doc_id"])
 
 

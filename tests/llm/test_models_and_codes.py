@@ -10,7 +10,8 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from loanstar.llm import language, pieces, warc
+import corpus_pipeline
+from loanstar.llm import language, pieces, queries, warc
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,17 @@ def test_encoding_equals_the_library_and_decodes(spark, model):
     assert pieces.encode_documents(docs.limit(0), model).count() == 0
 
 
+def test_batches_are_packed_by_the_number_of_ids(spark, tmp_path):
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["", None, "one two, three", "unbelievably long-winded", "汉字没有空格" * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {i: len(library.encode(t or "")) + 1 for i, t in enumerate(texts)}
+    assert expected[4] > 200
+    for packed in (queries.packed_documents(spark, str(tmp_path)), corpus_pipeline.packed(spark, docs, str(tmp_path))):
+        assert {r["doc_id"]: r["n_tokens"] for r in packed.collect()} == expected
+
+
 def test_own_merging_agrees_with_the_library_before_the_check(model):
     encoder = pieces.PieceEncoder(model)
     words = sorted({w for t in odd_texts(500) if t for w in t.replace("▁", " ").split(" ") if w}, key=len)
