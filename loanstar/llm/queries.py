@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.llm import language, minhash, packing, pieces, pii, quality, sharding, simhash, warc
+from loanstar.llm import contamination, language, minhash, packing, phrases, pieces, pii, quality, sharding, simhash, warc
 from loanstar.llm.expressions import let
 from loanstar.session import job, work_path
 from loanstar.sources.sinks import publish_table
@@ -127,3 +127,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near-duplicates: texts whose five-word shingles are at least 80% alike."""
     return minhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+@job
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The word combinations of each language that say more than their parts, best first."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
+
+
+@job
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, those of them that benchmark items share, and a digest of these items."""
+    found = contamination.find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
