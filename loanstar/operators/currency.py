@@ -29,8 +29,9 @@ def country_by_code(dim_countries: DataFrame) -> DataFrame:
 
 
 def usd_rates(stg_fx: DataFrame) -> DataFrame:
-    """Daily USD-based quotes with a rate: (currency, reported_date, fx_rate)."""
-    return stg_fx.where((F.col("base_currency") == "USD") & F.col("fx_rate").isNotNull()).select(
+    """Daily USD-based quotes with a rate and a date: (currency, reported_date, fx_rate)."""
+    rated = F.col("fx_rate").isNotNull() & F.col("reported_date").isNotNull()
+    return stg_fx.where((F.col("base_currency") == "USD") & rated).select(
         F.col("quote_currency").alias("currency"), "reported_date", "fx_rate"
     )
 

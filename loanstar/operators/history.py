@@ -53,14 +53,15 @@ HISTORY_COLUMNS = (
 )
 
 
-def conform(staged: DataFrame, renames: dict[str, str], source_system: str) -> DataFrame:
-    """Same columns for both lenders plus a literal source tag; snapshot_date kept for ordering."""
+def conform(staged: DataFrame, renames: dict[str, str], source_system: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Same columns for both lenders plus a literal source tag; snapshot_date kept for ordering, others on demand."""
     return staged.select(
         "loan_snapshot_id",
         *SHARED,
         *[F.col(src).alias(dst) for src, dst in renames.items()],
         F.lit(source_system).alias("source_system"),
         "snapshot_date",
+        *keep,
     )
 
 

@@ -13,6 +13,9 @@ resumes from the checkpoint without losing or repeating work.
   keeps the latest delivery per key, so the result does not depend on
   arrival order or batching, and replaying a batch changes nothing.  No
   event-time watermark is used: late and restated documents must still win.
+* loan_history_stream: keeps the loan history.  Every micro-batch recomputes the
+  loans that it changes from staging, so the stored history always fits all
+  documents read so far.
 * latest_rates_stream: keeps the latest rate per currency pair.
 * landing_volume_stream: counts documents, malformed documents and items
   per feed and landing day.
@@ -21,13 +24,15 @@ resumes from the checkpoint without losing or repeating work.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanstar.operators import marts
+from loanstar.operators.derived import refresh_loans
 from loanstar.operators.staging import (
     FX_PARTITION,
     FX_WINNER_ORDER,
@@ -147,6 +152,32 @@ def stage_stream(stream: DataFrame, feed: str, target: str, quarantine: str, che
     )
 
 
+HISTORY_PARTITION = "period_month"
+
+
+def stored_history_rows(history: DataFrame) -> DataFrame:
+    """The loan history with the loan's key, and the month that it is stored by."""
+    return history.withColumn("loan_id", marts.loan_key()).withColumn(HISTORY_PARTITION, F.trunc("end_of_period", "month"))
+
+
+def loan_history_stream(stream: DataFrame, root: str, table: str, checkpoint: str) -> None:
+    """Keep the loan history in root/table, and both staging tables beside it, updated per micro-batch.
+
+    stream: landed documents of both loan feeds.  Malformed ones go to
+    root/quarantine.  A batch that is repeated after a stop changes nothing more.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with ExitStack() as held:
+            staged = {
+                feed: held.enter_context(_staged(batch.where(F.col("feed") == feed), feed, f"{root}/quarantine/{feed}/batch_id={batch_id}"))
+                for feed in LOAN_FEEDS
+            }
+            refresh_loans(batch.sparkSession, staged, root, table, stored_history_rows, HISTORY_PARTITION)
+
+    _run_available(stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
+
+
 def latest_versions_path(root: str, batch_id: int) -> str:
     return f"{root}/version={batch_id:012d}"
 
