@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from math import isqrt
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,21 +78,21 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = SEED) -> DataF
     counts = dict(kept.groupBy(F.spark_partition_id()).count().collect())
     matrix = communication_matrix([counts.get(p, 0) for p in range(max(counts, default=-1) + 1)], shards, seed)
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         rng = np.random.default_rng([seed, partition])
         left = matrix[partition].copy() if partition < len(matrix) else np.zeros(shards, np.int64)
         for batch in batches:
-            if len(batch) > left.sum():
+            if batch.num_rows > left.sum():
                 raise RuntimeError("a partition holds more rows than were counted")
-            drawn = rng.multivariate_hypergeometric(left, len(batch))
+            drawn = rng.multivariate_hypergeometric(left, batch.num_rows)
             left -= drawn
-            batch["shard"] = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), drawn))
-            batch["_draw"] = rng.integers(-(2**63), 2**63 - 1, len(batch), np.int64)
-            yield batch
+            shard = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), drawn))
+            draw = rng.integers(-(2**63), 2**63 - 1, batch.num_rows, np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard), pa.array(draw)], [*batch.schema.names, "shard", "_draw"])
 
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    dealt = kept.mapInPandas(deal, f"{names}, shard int, _draw long")
+    dealt = kept.mapInArrow(deal, f"{names}, shard int, _draw long")
     return number_within(dealt, ["shard"], "_draw", "slot").drop("_draw")
 
 

@@ -106,6 +106,13 @@ def test_shards_have_exact_sizes_and_hold_every_row(spark):
     assert sharding.shuffle_into_shards(table.limit(0), 16).count() == 0
 
 
+def test_large_ids_beside_nulls_pass_through_the_shuffle(spark):
+    ids = [2**60 + 1, 2**53 + 1, None, -(2**62) - 1, 0]
+    table = spark.createDataFrame([(i, [None, 1]) for i in ids], "doc_id long, parts array<long>").repartition(1)
+    got = sharding.shuffle_into_shards(table, 2).collect()
+    assert Counter(r["doc_id"] for r in got) == Counter(ids) and all(r["parts"] == [None, 1] for r in got)
+
+
 def test_communication_matrix_follows_the_hypergeometric_law():
     rng = np.random.default_rng(1)
     own = [sharding.hypergeometric(rng, 40, 60, 30) for _ in range(20_000)]
