@@ -39,8 +39,14 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 
 @job
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page written to WARC archives and read back: its payload's size and digest, and what it refers to."""
-    records = warc.read_archives(warc.archive_pages(read_table(spark, folder, "pages")))
+    """Every page written to WARC archives and read back: its payload's size and digest, and what it refers to.
+
+    Damaged stretches of the archives are listed in a table of gaps.
+    """
+    out = work_path(spark, "archived_pages")
+    records = warc.read_archives(warc.archive_pages(read_table(spark, folder, "pages"))).drop("payload")
+    records = publish_table(records, f"{out}/records")
+    warc.log_gaps(records, f"{out}/gaps")
     number = lambda column: F.try_element_at(F.split(column, ":"), F.lit(3)).try_cast("long")
     return records.where("record_type <> 'gap'").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

@@ -62,7 +62,7 @@ def mark_revisits(pages: DataFrame, id_col: str, payload_col: str, min_bytes: in
         F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_copies")
     )
     joined = digested.join(copies.where("_copies > 1"), "payload_digest", "left")
-    return joined.withColumn("refers_to", F.when(F.col("_first") != F.col(id_col), F.col("_first"))).drop("_first", "_copies")
+    return joined.withColumn("refers_to", F.when(~F.col("_first").eqNullSafe(F.col(id_col)), F.col("_first"))).drop("_first", "_copies")
 
 
 def format_record(record_id: str, uri: str, date: str, payload: bytes, refers_to: str | None) -> bytes:
