@@ -5,8 +5,9 @@ For an unseen word, the four-letter groups in it score instead; if none of
 them is known, the three-letter groups, and so on down to single letters.
 Every word counts once, whichever way it was scored.
 
-The model is learned from labelled texts.  It holds a bounded number of words
-and letter groups, so it can be sent to every task.
+The model is learned from a bounded sample of labelled texts.  It holds every
+word and letter group of the sample, so its size is bounded too, and it can be
+sent to every task.
 """
 
 from __future__ import annotations
@@ -17,22 +18,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 #: Labelled texts a language is learned from, about; more are sampled down.
 TRAINING_DOCS = 4_000
-#: The most frequent words, and the most frequent letter groups of each length, that a model keeps.
-VOCABULARY = 40_000
 LONGEST_GROUP = 4
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]+")  # also matches numbers like ½ and ②
 _CACHED_WORDS = 200_000
 
 
 def words_in(text: str | None) -> list[str]:
     """Runs of letters, in lower case."""
-    return _WORD.findall((text or "").lower())
+    found = _WORD.findall((text or "").lower())
+    return found if text is None or text.isascii() else [w for run in found for w in ([run] if run.isalpha() else _letters(run))]
+
+
+def _letters(run: str) -> list[str]:
+    """The letters of a run that also holds other signs."""
+    return "".join(c if c.isalpha() else " " for c in run).split()
 
 
 def letter_groups(word: str, size: int) -> list[str]:
@@ -76,20 +83,17 @@ def train(labelled: DataFrame, id_col: str, text_col: str = "text", lang_col: st
         share = F.when(F.col("lang") == lang, min(1.0, docs_per_language / n)).otherwise(share)
     draw = F.pmod(F.xxhash64("id", F.lit("train")), F.lit(1_000_000)) / 1_000_000
     counts = rows.where(draw < share).select("lang", "text").mapInPandas(_counted, "lang string, size int, item string, n long")
-    counts = counts.groupBy("size", "item", "lang").agg(F.sum("n").alias("n"))
-    items = counts.groupBy("size", "item").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
-    )
-    ranked = items.withColumn("rank", F.row_number().over(Window.partitionBy("size").orderBy(F.desc("total"), "item")))
-    kept = ranked.where(F.col("rank") <= VOCABULARY).select("size", "item", "by_lang").collect()
+    counts = counts.groupBy("size", "item", "lang").agg(F.sum("n").alias("n")).toArrow()
 
     languages = sorted(sizes)
     tables = []
     for size in range(LONGEST_GROUP + 1):
-        entries = [r for r in kept if r["size"] == size]
-        table = np.array([[r["by_lang"].get(lang, 0) for lang in languages] for r in entries], np.float64).reshape(-1, len(languages))
+        rows = counts.filter(pc.equal(counts["size"], size)).combine_chunks()
+        items = pc.unique(rows["item"])
+        table = np.zeros((len(items), len(languages)))
+        table[pc.index_in(rows["item"], items), pc.index_in(rows["lang"], pa.array(languages))] = rows["n"]
         share_of = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table) + 1))
-        tables.append(({r["item"]: i for i, r in enumerate(entries)}, share_of.astype(np.float32)))
+        tables.append(({item: i for i, item in enumerate(items.to_pylist())}, share_of.astype(np.float32)))
     return {"languages": languages, "tables": tables}
 
 
