@@ -45,6 +45,9 @@ _PART_BYTES = 1 << 20
 #: Different phrases that a task holds before it hands their counts on.
 _HELD = 400_000
 _BITS = 26
+#: Bits of a pair's hash that its count travels with.
+_PAIR_BITS = 40
+_SHARES = 64
 _SEED = 42  # that of Spark's xxhash64
 
 
@@ -142,8 +145,8 @@ def _frequent_pairs(texts: DataFrame, frequent_words: np.ndarray, min_count: int
         held, size = [], 0
 
         def row() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n.astype(np.int64))], ["hash", "n"])
+            pairs, n = np.unique(np.concatenate(held) >> np.uint64(64 - _PAIR_BITS), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n.astype(np.int64))], ["pair", "n"])
 
         for lang, words in _texts(batches):
             found = hashes.setdefault(lang, _Hashes(lang)).of(words)
@@ -156,12 +159,16 @@ def _frequent_pairs(texts: DataFrame, frequent_words: np.ndarray, min_count: int
         if held:
             yield row()
 
-    pairs = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return _bitmap(pairs.where(F.col("n") >= min_count))
+    pairs = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return _bitmap(pairs.where(F.col("n") >= min_count).select(F.shiftleft("pair", 64 - _PAIR_BITS).alias("hash")))
 
 
 def _edges(texts: DataFrame, frequent_pairs: np.ndarray) -> DataFrame:
-    """(lang, phrase, n): windows of up to five words, cut at the ends of pieces and between words that are rare together."""
+    """(lang, begin, phrase, n): windows of up to five words, cut at the ends of pieces and between words that are rare together.
+
+    begin is a window's first two words.  All windows that begin alike are in
+    one partition, so that counting shorter phrases moves no row again.
+    """
     hashes: dict[str, _Hashes] = {}
 
     def windows(lang: str, words: list[bytes]) -> Iterator[bytes]:
@@ -173,8 +180,9 @@ def _edges(texts: DataFrame, frequent_pairs: np.ndarray) -> DataFrame:
         at = np.flatnonzero(linked)
         return (b" ".join(words[i:j]) for i, j in zip(at.tolist(), (at + reach[at] + 1).tolist()))
 
-    counted = texts.mapInArrow(_counting(windows), "lang string, phrase binary, n long")
-    return counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(_counting(windows), "lang string, phrase binary, n long").withColumn("phrase", F.col("phrase").cast("string"))
+    counted = counted.withColumn("begin", _first(F.col("phrase"), F.lit(2))).repartition("lang", "begin")
+    return counted.groupBy("lang", "begin", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _first(phrase: Column, words: Column) -> Column:
@@ -196,11 +204,11 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     words = publish_table(words, f"{path}/words")
     frequent = words.where(F.col("n") >= min_count)
     known = _bitmap(frequent.select(F.xxhash64("lang", "phrase").alias("hash")))
-    edges = publish_table(_edges(texts, _frequent_pairs(texts, known, min_count)), f"{path}/edges")
+    edges = _edges(texts, _frequent_pairs(texts, known, min_count))
     # The flow: a window counts for every phrase that it begins with.
     begins = F.transform(F.sequence(F.lit(2), _size(F.col("phrase"))), lambda k: _first(F.col("phrase"), k))
-    flow = edges.select("lang", "n", F.explode(begins).alias("phrase")).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    counts = frequent.unionByName(flow.where(F.col("n") >= min_count))
+    flow = edges.select("lang", "begin", "n", F.explode(begins).alias("phrase")).groupBy("lang", "begin", "phrase").agg(F.sum("n").alias("n"))
+    counts = frequent.unionByName(flow.where(F.col("n") >= min_count).drop("begin"))
     return publish_table(counts, f"{path}/counts"), words.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
@@ -240,6 +248,10 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     score = F.expr(f"(1000 * {exact('a')} * {exact('total')}) div ({exact('l')} * {exact('r')})")
     weakest = F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest")
     scored = cut.join(totals, "lang").groupBy("lang", "phrase", "a", F.col("total").alias("n")).agg(weakest).select("*", "weakest.*")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best_first = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # The best of each share of a language first, so that no task ranks a whole language.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(_SHARES))
+    for groups in (["lang", share], ["lang"]):
+        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*best_first))).where(F.col("rank") <= top)
+    ranked = scored
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
