@@ -8,8 +8,9 @@ then not in the vocabulary becomes bytes.
 Where no piece continues after a word's end, as in the usual vocabularies,
 words are encoded independently of each other, and a task encodes a word again
 only when it has not met it for a long time.  The words of an Arrow batch that
-are new are also encoded by the sentencepiece library, whose result stands
-should the two ever differ.
+are new are also encoded by the sentencepiece library; should the two ever
+differ, the task fails and names the word.  Where only lengths are wanted, the
+library encodes the new words alone.
 """
 
 from __future__ import annotations
@@ -161,9 +162,11 @@ class PieceEncoder:
         own = [merged.get(SPACE + w) or self._ids(self._merge_long(SPACE + w)) for w in words]
         # The library puts a space mark before every text that is not empty.
         expected = self.library.encode(words, num_threads=1)
-        right = [ids if not w or list(ids) == theirs else theirs for w, ids, theirs in zip(words, own, expected)]
-        flat = np.fromiter(itertools.chain.from_iterable(right), "<i4").tobytes()
-        ends = list(itertools.accumulate(4 * len(ids) for ids in right))
+        for word, ids, theirs in zip(words, own, expected):
+            if word and list(ids) != theirs:
+                raise ValueError(f"the ids of {word[:200]!r} differ from the library's: {ids[:50]} and {theirs[:50]}")
+        flat = np.fromiter(itertools.chain.from_iterable(own), "<i4").tobytes()
+        ends = list(itertools.accumulate(4 * len(ids) for ids in own))
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     def _words(self, text: str) -> list[str]:
@@ -210,14 +213,31 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     return encoded.select("*", "_pieces.*").drop("_pieces")
 
 
+class _Lengths(dict):
+    """The number of ids of each word, read as if a space mark stood before it; new words are encoded together."""
+
+    def __init__(self, encoder: PieceEncoder):
+        super().__init__({"": 1})
+        self.encoder = encoder
+
+    def totals(self, texts: list[list[str]]) -> list[int]:
+        if len(self) > _CACHED_WORDS:
+            self.clear()
+            self[""] = 1
+        new = [w for w in set().union(*texts) if w not in self]
+        self.update(zip(new, map(len, self.encoder.library.encode(new, num_threads=1))))
+        return [sum(map(self.__getitem__, words)) for words in texts]
+
+
 def token_count(text: Column, model: bytes) -> Column:
     """How many ids encode_documents gives a text, the end id included."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = PieceEncoder(model)
+        lengths = _Lengths(encoder)
         for texts in batches:
-            yield pd.Series([len(ids) // 4 + 1 for ids in encoder.encode([t or "" for t in texts])], dtype="int64")
+            yield pd.Series([n + 1 for n in lengths.totals([encoder._words(t or "") for t in texts])], dtype="int64")
 
     return count(text)
 

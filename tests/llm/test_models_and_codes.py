@@ -56,6 +56,21 @@ def test_own_merging_agrees_with_the_library_before_the_check(model):
     assert all(ids in (None, right) for ids, right in zip(together, expected)) and any(together)
 
 
+def test_a_difference_from_the_library_is_an_error_that_names_the_word(model):
+    encoder = pieces.PieceEncoder(model)
+    encoder.pair_ranks = encoder.pair_ranks[::-1].copy()  # deliberately wrong merges
+    with pytest.raises(ValueError, match="unmistakable"):
+        encoder.encode_words(["unmistakable"])
+
+
+def test_lengths_equal_the_number_of_ids(spark, model, monkeypatch):
+    monkeypatch.setattr(pieces, "_CACHED_WORDS", 20)
+    docs = spark.createDataFrame([(t,) for t in odd_texts(300)], "text string")
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    for text, n in docs.select("text", pieces.token_count(F.col("text"), model)).collect():
+        assert n == len(library.encode(text or "")) + 1, text
+
+
 def records(n):
     return [warc.format_record(f"urn:page:{i}", f"http://a/{i}", "2024-01-01T00:00:00Z", f"page {i} ".encode() * 40, None) for i in range(n)]
 
@@ -102,6 +117,25 @@ def test_pages_survive_the_archive(spark):
     assert warc.read_archives(warc.archive_pages(pages.limit(0))).count() == 0
 
 
+def test_gaps_are_logged_with_their_place(spark, tmp_path):
+    # Deliberately corrupted: junk between two records.
+    first, second = map(gzip.compress, records(2))
+    (tmp_path / "a.warc.gz").write_bytes(first + b"junk" + second)
+    found = warc.read_archives(spark.createDataFrame([(str(tmp_path / "a.warc.gz"),)], "archive string"))
+    gaps = warc.log_gaps(found, str(tmp_path / "gaps")).collect()
+    assert [(r["offset"], r["length"], bool(r["problem"])) for r in gaps] == [(len(first), 4, True)]
+
+
+def test_pages_without_an_id_refer_to_their_first_copy(spark):
+    pages = spark.createDataFrame([(None, "http://a", "x" * 200), (7, "http://b", "x" * 200)], "page_id long, url string, html string")
+    got = {r["record_id"]: (r["record_type"], r["refers_to"]) for r in warc.read_archives(warc.archive_pages(pages)).collect()}
+    assert got == {"urn:page:7": ("response", None), "urn:page:": ("revisit", "urn:page:7")}
+
+
+def test_signs_that_are_no_letters_are_no_words():
+    assert language.words_in("½ ² ① 12 _") == [] and language.words_in("Été x²y 3km") == ["été", "x", "y", "km"]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(6)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ei", "be"], "cc": ["é", "eau", "oi", "re"]}
