@@ -21,7 +21,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.llm.expressions import let
+from loanstar.llm.expressions import let, running
 
 # Each pattern starts only where the one before it ended or a run of its
 # characters begins, and never gives characters back, so that long runs of
@@ -64,6 +64,8 @@ INTRODUCED = (
     rf"|{INTRODUCTION}{_VALUE})"
 )
 BEFORE = 40
+#: Characters in which a text is cut up to reach its later parts quickly.
+BLOCK = 1024
 #: Shorter values are no secrets by their form alone.
 LONG = 12
 #: The labelers, and the least and the most log odds that a vote of each can
@@ -73,32 +75,35 @@ VOTES = {"form": (1.0, 2.0), "words": (3.0, 6.0), "writing": (0.05, 0.45)}
 #: The most log odds that a span's length and characters add to the votes.
 MOST_BY_LOOKS = 0.4
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, value: string>>"
+_SPANS_IN_CONTEXT = _SPANS.replace("value: string", "value: string, before: string")
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
+def _matches(text: Column, pattern: str, kind: str, in_context: bool = False) -> Column:
     """All matches with their places (code points, end exclusive).
 
     The pieces between the matches are as long as what separates them, so
-    running totals of both give the places.
+    running totals of both give the places.  In context, each match also
+    carries the BEFORE characters that stand before it, up to three matches back.
     """
-    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.struct(F.length(gap).cast("long").alias("length"), *([F.right(gap, F.lit(BEFORE)).alias("tail")] if in_context else [])))
 
-    def place(found: Column, gaps: Column) -> Column:
-        start = F.expr(f"named_struct('at', 0L, 'spans', cast(array() as {_SPANS}))")
+    def before(values: Column, gaps: Column, i: Column) -> Column:
+        near = [part for back in (3, 2, 1) for part in (F.get(gaps, i - back)["tail"], F.right(F.get(values, i - back), F.lit(BEFORE)))]
+        return F.right(F.concat_ws("", *near, F.get(gaps, i)["tail"]), F.lit(BEFORE))
 
-        def add(state: Column, item: Column) -> Column:
-            begin = state["at"] + item["gap"]
-            end = begin + F.length(item["value"])
-            span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), item["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(values: Column, gaps: Column) -> Column:
+        lengths = F.transform(values, lambda value, i: F.length(value) + F.get(gaps, i)["length"])
 
-        items = F.transform(found, lambda value, i: F.struct(value.alias("value"), F.get(gaps, i).alias("gap")))
-        return F.aggregate(items, start, add, lambda state: state["spans"])
+        def span(value: Column, i: Column, ends: Column) -> Column:
+            end = F.get(ends, i)
+            fields = [F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")]
+            return F.struct(*fields, *([before(values, gaps, i).alias("before")] if in_context else []))
 
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return let(found, lambda values: F.when(F.size(values) == 0, F.expr(f"cast(array() as {_SPANS})")).otherwise(
-        let(gaps, lambda lengths: place(values, lengths))
-    ))
+        return let(running(lengths, F.size(values), lambda a, b: a + b), lambda ends: F.transform(values, lambda value, i: span(value, i, ends)))
+
+    none = F.expr(f"cast(array() as {_SPANS_IN_CONTEXT if in_context else _SPANS})")
+    return let(found, lambda values: F.when(F.size(values) == 0, none).otherwise(let(gaps, lambda pieces: place(values, pieces))))
 
 
 def _digits(value: Column) -> Column:
@@ -137,23 +142,49 @@ def fixed_spans(text: Column) -> Column:
     )
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others, by place; the spans do not overlap each other.
+
+    With all of them in order, a span overlaps an other if one that starts
+    earlier reaches into it or if the next in line is one that starts within it.
+    """
+
+    def line_up(items: Column, own: bool) -> Column:
+        span = lambda s: s if own else F.lit(None)
+        return F.transform(items, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(own).alias("own"), span(s).alias("span")))
+
+    def free(line: Column, reach: Column) -> Column:
+        def is_free(s: Column, i: Column) -> Column:
+            following = F.get(line, i + 1)
+            return s["own"] & (F.get(reach, i) <= s["start"]) & (following.isNull() | following["own"] | (following["start"] >= s["end"]))
+
+        return F.transform(F.filter(line, is_free), lambda s: s["span"])
+
+    def among(line: Column) -> Column:
+        ends = F.transform(line, lambda s: F.when(s["own"], F.lit(0).cast("long")).otherwise(s["end"]))
+        return let(running(ends, F.size(line), F.greatest), lambda reach: free(line, reach))
+
+    alone = (F.size(spans) == 0) | (F.size(others) == 0)
+    return F.when(alone, spans).otherwise(let(F.array_sort(F.concat(line_up(spans, True), line_up(others, False))), among))
+
+
 def _candidates(text: Column, fixed: Column) -> Column:
     """Possible identifiers outside of the fixed spans, with what the labelers and the classifier look at."""
 
-    def apart(spans: Column, others: Column) -> Column:
-        return F.filter(spans, lambda c: ~F.exists(others, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-
     def value_alone(match: Column) -> Column:
         value = F.regexp_replace(match["value"], f"^{INTRODUCTION}", "")
-        return F.struct(match["kind"].alias("kind"), (match["end"] - F.length(value)).alias("start"), match["end"].alias("end"), value.alias("value"))
+        introduction = F.left(match["value"], F.length(match["value"]) - F.length(value))
+        return F.struct(
+            match["kind"].alias("kind"), (match["end"] - F.length(value)).alias("start"), match["end"].alias("end"), value.alias("value"),
+            F.right(F.concat(match["before"], introduction), F.lit(BEFORE)).alias("before"),
+        )
 
-    introduced = F.transform(_matches(text, INTRODUCED, "identifier"), value_alone)
-    found = let(introduced, lambda near: apart(F.array_sort(F.concat(near, apart(_matches(text, CANDIDATE, "identifier"), near))), fixed))
+    introduced = F.transform(_matches(text, INTRODUCED, "identifier", in_context=True), value_alone)
+    others = lambda near: _apart(_matches(text, CANDIDATE, "identifier", in_context=True), near)
+    found = let(introduced, lambda near: _apart(F.array_sort(F.concat(near, others(near))), fixed))
 
     def describe(c: Column) -> Column:
-        value = c["value"]
-        start = F.greatest(c["start"] - BEFORE, F.lit(0))
-        before = F.lower(F.substring(text, (start + 1).cast("int"), (c["start"] - start).cast("int")))
+        value, before = c["value"], F.lower(c["before"])
         digits, length = F.length(_digits(value)), F.length(value)
         listed = lambda words: F.regexp_like(before, F.lit(rf"{_one_of(words)}[^\p{{L}}]*$"))
         return F.struct(
@@ -255,28 +286,34 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", model: dict | No
     """
     model = model or train(docs, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
+    none = F.expr(f"cast(array() as {_SPANS})")
+    learned = F.filter(_candidates(text, F.col("personal_data")), lambda c: _is_personal(c, model))
+    plain = F.transform(learned, lambda c: F.struct(*(c[n].alias(n) for n in ("kind", "start", "end", "value"))))
+    worth_it = F.regexp_like(text, F.lit(_WORTH_IT))
+    docs = docs.withColumn("personal_data", F.when(worth_it, fixed_spans(text)).otherwise(none))
+    return docs.withColumn("personal_data", F.when(worth_it, F.concat("personal_data", plain)).otherwise(none))
 
-    def with_learned(fixed: Column) -> Column:
-        learned = F.filter(_candidates(text, fixed), lambda c: _is_personal(c, model))
-        plain = F.transform(learned, lambda c: F.struct(*(c[n].alias(n) for n in ("kind", "start", "end", "value"))))
-        return F.concat(fixed, plain)
 
-    spans = F.when(F.regexp_like(text, F.lit(_WORTH_IT)), let(fixed_spans(text), with_learned))
-    return docs.withColumn("personal_data", F.coalesce(spans, F.expr(f"cast(array() as {_SPANS})")))
+def _cut(blocks: Column, begin: Column, end: Column) -> Column:
+    """The characters from begin to end of a text in blocks, read from the blocks that hold them."""
+    first = F.floor(begin / BLOCK)
+    held = F.array_join(F.slice(blocks, (first + 1).cast("int"), (F.floor(end / BLOCK) - first + 1).cast("int")), "")
+    return F.substring(held, (begin - first * BLOCK + 1).cast("int"), (end - begin).cast("int"))
 
 
 def redact(text: Column, spans: Column) -> Column:
     """text with every span replaced by its kind in brackets; overlapping spans become the first of them."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))
 
-    def cut(begin: Column, end: Column) -> Column:
-        return F.substring(text, (begin + 1).cast("int"), (end - begin).cast("int"))
+    def replace(spans: Column, ends: Column, blocks: Column) -> Column:
+        def part(s: Column, i: Column) -> Column:
+            at = F.coalesce(F.get(ends, i - 1), F.lit(0).cast("long"))
+            return F.when(s["start"] >= at, F.concat(_cut(blocks, at, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
 
-    def step(state: Column, s: Column) -> Column:
-        parts = F.concat(state["parts"], F.array(cut(state["at"], s["start"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
-        apart = s["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(apart, parts).otherwise(state["parts"]).alias("parts"))
+        rest = _cut(blocks, F.element_at(ends, -1), F.length(text).cast("long"))
+        return F.concat(F.array_join(F.transform(spans, part), ""), rest)
 
-    rest = lambda state: F.array_join(F.concat(state["parts"], F.array(cut(state["at"], F.length(text).cast("long")))), "")
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, start, step, rest))
+    ends = lambda spans: running(F.transform(spans, lambda s: s["end"]), F.size(spans), F.greatest)
+    redacted = let(ordered, lambda s: let(ends(s), lambda e: let(blocks, lambda b: replace(s, e, b))))
+    return F.when(F.size(spans) == 0, text).otherwise(redacted)
