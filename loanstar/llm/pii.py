@@ -68,12 +68,19 @@ BEFORE = 40
 BLOCK = 1024
 #: Shorter values are no secrets by their form alone.
 LONG = 12
-#: The labelers, and the least and the most log odds that a vote of each can
-#: have.  A listed word outweighs the other two, and the form outweighs the
-#: writing, however rare or common a kind of value is in the documents.
-VOTES = {"form": (1.0, 2.0), "words": (3.0, 6.0), "writing": (0.05, 0.45)}
-#: The most log odds that a span's length and characters add to the votes.
-MOST_BY_LOOKS = 0.4
+#: The labelers, and how often each is expected to vote no (0) and yes (1) on
+#: personal and on other values.  Before any document is seen, a listed word
+#: says most and the writing least.
+VOTES = {
+    "form": {0: (0.1, 0.8), 1: (0.6, 0.12)},
+    "words": {0: (0.004, 0.2), 1: (0.6, 0.01)},
+    "writing": {0: (0.3, 0.35), 1: (0.35, 0.3)},
+}
+#: The expected shares weigh as much as this many votes, and this many times
+#: the votes of the documents.  So the documents can take a labeler's weight
+#: away or reverse it, and a vote that they happen to lack is not ruled out.
+EXPECTED_VOTES = 20
+EXPECTED_SHARE = 1.0
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, value: string>>"
 _SPANS_IN_CONTEXT = _SPANS.replace("value: string", "value: string, before: string")
 
@@ -207,18 +214,24 @@ _WORTH_IT = "[0-9@]|(?iu:password|passwort|contraseña|secret|bic)"
 FEATURES = ("length_step", "digit_share", "letters")
 
 
+def _log_odds(seen: tuple[float, float], totals: tuple[float, float], expected: tuple[float, float]) -> float:
+    """How much more often something is seen with personal than with other values, eased towards the expected shares."""
+    weights = [EXPECTED_VOTES + EXPECTED_SHARE * total for total in totals]
+    yes, no = ((n + w * share) / (total + w) for n, total, w, share in zip(seen, totals, weights, expected))
+    return log(yes) - log(no)
+
+
 def vote_odds(patterns: dict[tuple[int, ...], int], chance: dict[tuple[int, ...], float]) -> list[dict[int, float]]:
-    """For each labeler, the log odds of personal data that its votes stand for, within the bounds in VOTES."""
+    """For each labeler, the log odds of personal data that its votes stand for."""
     yes = sum(n * chance[p] for p, n in patterns.items())
-    no = sum(patterns.values()) - yes
+    totals = (yes, sum(patterns.values()) - yes)
     odds = []
-    for i, (least, most) in enumerate(VOTES.values()):
+    for i, expected in enumerate(VOTES.values()):
         odds.append({-1: 0.0})
-        for vote, sign in ((0, -1), (1, 1)):
+        for vote, shares in expected.items():
             right = sum(n * chance[p] for p, n in patterns.items() if p[i] == vote)
             wrong = sum(n * (1 - chance[p]) for p, n in patterns.items() if p[i] == vote)
-            learned = log((right + 1) / (yes + 2)) - log((wrong + 1) / (no + 2))
-            odds[i][vote] = sign * min(most, max(least, sign * learned))
+            odds[i][vote] = _log_odds((right, wrong), totals, shares)
     return odds
 
 
@@ -249,15 +262,16 @@ def train(docs: DataFrame, text_col: str = "text") -> dict:
         votes = tuple(cell[v] for v in VOTES)
         patterns[votes] = patterns.get(votes, 0) + n
     chance = estimate_reliability(patterns)
-    totals = [1.0, 1.0]
+    totals = [0.0, 0.0]
     seen: dict = {f: {} for f in FEATURES}
     for cell, n in cells:
         p = chance[tuple(cell[v] for v in VOTES)]
-        for c, weight in ((1, n * p), (0, n * (1 - p))):
+        for c, weight in enumerate((n * p, n * (1 - p))):
             totals[c] += weight
             for f in FEATURES:
-                seen[f].setdefault(cell[f], [0.5, 0.5])[c] += weight
-    odds = {f: {value: log(w[1] / totals[1]) - log(w[0] / totals[0]) for value, w in values.items()} for f, values in seen.items()}
+                seen[f].setdefault(cell[f], [0.0, 0.0])[c] += weight
+    # The features describe one value and overlap, so each counts in part.  None is expected to tell anything.
+    odds = {f: {value: _log_odds(w, totals, [sum(w) / sum(totals)] * 2) / len(FEATURES) for value, w in values.items()} for f, values in seen.items()}
     return {"votes": dict(zip(VOTES, vote_odds(patterns, chance))), "looks": odds}
 
 
@@ -271,8 +285,7 @@ def _is_personal(span: Column, model: dict) -> Column:
             score = score + value
         return score
 
-    looks = F.greatest(F.lit(-MOST_BY_LOOKS), F.least(F.lit(MOST_BY_LOOKS), total(model["looks"])))
-    return total(model["votes"]) + looks > 0
+    return total(model["votes"]) + total(model["looks"]) > 0
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", model: dict | None = None) -> DataFrame:
