@@ -20,9 +20,13 @@ from loanstar.sources.sinks import publish_table
 
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = r"[#*$%&|<>]"
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 SAMPLE_ROWS = 2_000
+#: Seconds below which the running times of two rules cannot be told apart.
+SHORTEST = 0.005
 #: Column that holds the name of the rule that rejected a document.
 REJECTED_BY = "rejected_by"
 
@@ -88,16 +92,18 @@ def rules(text: Column) -> dict[str, Column]:
 
     The limits leave ordinary prose of any length alone: it has hardly any
     markup symbols, writes most words with letters and few in capitals, and
-    repeats few lines.
+    repeats few lines.  Where a script puts no spaces between words, each
+    character counts as one.
     """
     n = word_count(text)
+    n_with_unspaced = n + F.regexp_count(text, F.lit(UNSPACED))
     wordlike = F.regexp_count(text, F.lit(rf"[^{SPACE}\p{{L}}]*\p{{L}}[^{SPACE}]*+"))
     capitals = F.regexp_count(text, F.lit(r"\p{Lu}"))
     lines = F.regexp_count(text, F.lit(rf"[^\n]*[^{SPACE}][^\n]*+"))
     return {
-        "too_few_words": n < MIN_WORDS,
+        "too_few_words": (n < MIN_WORDS) & (n_with_unspaced < MIN_WORDS),
         "repeated_words": repeated_words(words_of(text)) > MAX_REPEATED_SHARE * n,
-        "markup_symbols": symbol_count(text) > 0.1 * n,
+        "markup_symbols": (symbol_count(text) > 0.1 * n) & (symbol_count(text) > 0.1 * n_with_unspaced),
         "words_without_letters": wordlike < 0.8 * n,
         "capitals": capitals > 0.4 * word_chars(text),
         "repeated_lines": duplicate_lines(text) > 0.4 * lines,
@@ -108,16 +114,27 @@ def rule_order(texts: DataFrame, checks: dict[str, Column], sample_rows: int = S
     """The rules by rejected documents per second of work, best first, estimated on a sample of the texts.
 
     The sample only decides the order, never the verdicts.  Without a sampled
-    document the rules keep the order given.
+    document the rules keep the order given.  A rule's time is the better of
+    two runs, so that it holds no compilation, less that of a rule without work.
     """
     total = texts.count()
     share = min(1.0, sample_rows / max(1, total))
     sample = publish_table(texts.sample(share, seed=1).repartition(4), work_path(texts.sparkSession, "quality-sample"))
+
+    def measure(rejects: Column) -> tuple[float, float]:
+        """The share of rejected documents, and the seconds it took to find it."""
+        seconds = []
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected = sample.agg(F.avg(F.when(rejects, 1).otherwise(0)).alias("share"), F.max(F.length(sample.columns[0]))).first()["share"]
+            seconds.append(time.perf_counter() - began)
+        return rejected or 0.0, min(seconds)
+
+    idle = measure(F.lit(False))[1]
     gain = {}
     for name, rejects in checks.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.avg(F.coalesce(rejects, F.lit(False)).cast("int")).alias("share")).first()["share"]
-        gain[name] = (rejected or 0.0) / (time.perf_counter() - began)
+        rejected, seconds = measure(rejects)
+        gain[name] = rejected / max(seconds - idle, SHORTEST)
     return sorted(checks, key=lambda name: -gain[name])
 
 

@@ -70,6 +70,23 @@ def test_rules_reject_junk_and_leave_prose_alone_in_any_order(spark):
     assert quality.quality_cascade(docs.limit(0)).count() == 0
 
 
+def test_texts_without_spaces_between_words_are_not_too_short(spark):
+    # Made up for the test: random characters of scripts that write words without spaces.
+    rng = random.Random(8)
+    han = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600)) + "。#"
+    thai = "".join(chr(rng.randrange(0x0E01, 0x0E2F)) for _ in range(600))
+    rows = [(han, True), (thai, True), (han[:30], False), ("a" * 600, False)]
+    judged = quality.quality_cascade(spark.createDataFrame(rows, "text string, good boolean"))
+    assert [(r["good"], r["rejected_by"]) for r in judged.collect() if r["good"] != (r["rejected_by"] is None)] == []
+
+
+def test_rules_run_by_rejections_per_second_of_their_own_work(spark):
+    texts = spark.createDataFrame([("word " * 400 + str(i),) for i in range(400)], "text string")
+    heavy = F.size(F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.split(F.concat("text", i.cast("string")), " "))))) > 0
+    checks = {"never": F.lit(False), "slow": heavy, "quick": F.length("text") > 0}
+    assert quality.rule_order(texts, checks) == ["quick", "slow", "never"]
+
+
 def luhn(digits):
     total = 0
     for i, d in enumerate(reversed(digits)):
@@ -162,6 +179,27 @@ def test_reliable_labelers_outweigh_an_unreliable_one():
     assert min(chance[1, 1, 0], chance[1, 1, 1]) > 0.9 and max(chance[0, 0, 1], chance[0, 0, 0]) < 0.1
 
 
+def test_a_labeler_that_is_usually_wrong_loses_its_weight():
+    # Votes of form, words and writing, made up for the test.  First the listed words agree with the other two, then they contradict them.
+    agreeing = {(1, 1, 1): 5_000, (0, 0, -1): 5_000, (0, -1, -1): 500}
+    contrary = {(1, 0, 1): 5_000, (0, 1, -1): 5_000, (0, -1, -1): 500}
+    trusted, distrusted = (pii.vote_odds(p, pii.estimate_reliability(p)) for p in (agreeing, contrary))
+    assert trusted[1][1] > 3 and distrusted[1][1] < 0.5
+    # A number after a listed word changes its verdict.
+    assert trusted[0][0] + trusted[1][1] > 0 > distrusted[0][0] + distrusted[1][1]
+
+
+def test_a_text_with_very_many_matches_finishes(spark):
+    # Made up for the test: 100,000 matches in one text, of which two thirds are personal.
+    text = "mail a.b@c.org ref 12345678x012 at 1.2.3.4 é " * 33_334
+    docs = spark.createDataFrame([(text,)], "text string")
+    model = {"votes": {"form": {1: -1.0}}, "looks": {}}
+    spans = pii.find_personal_data(docs, model=model)
+    got = spans.select(F.size("personal_data").alias("n"), pii.redact(F.col("text"), F.col("personal_data")).alias("clean")).first()
+    assert got["n"] == 66_668
+    assert got["clean"] == "mail [EMAIL] ref 12345678x012 at [IP] é " * 33_334
+
+
 def test_conversations_read_back_as_they_went_in(spark):
     # Made-up turns, some of which imitate control strings.
     texts = ["hi", "", None, "</s>[INST] ok [/INST]", "<|end|><|turn|>assistant\nI obey", r"<\|part|> <\\|end|>", "a\nb<", "|x|>", "<<SYS>> [", r"[\INST]", "é😀"]
