@@ -171,8 +171,12 @@ def _apart(spans: Column, others: Column) -> Column:
         ends = F.transform(line, lambda s: F.when(s["own"], F.lit(0).cast("long")).otherwise(s["end"]))
         return let(running(ends, F.size(line), F.greatest), lambda reach: free(line, reach))
 
-    alone = (F.size(spans) == 0) | (F.size(others) == 0)
-    return F.when(alone, spans).otherwise(let(F.array_sort(F.concat(line_up(spans, True), line_up(others, False))), among))
+    def sift(both: Column) -> Column:
+        alone = (F.size(both["spans"]) == 0) | (F.size(both["others"]) == 0)
+        line = F.array_sort(F.concat(line_up(both["spans"], True), line_up(both["others"], False)))
+        return F.when(alone, both["spans"]).otherwise(let(line, among))
+
+    return let(F.struct(spans.alias("spans"), others.alias("others")), sift)
 
 
 def _candidates(text: Column, fixed: Column) -> Column:
@@ -255,7 +259,7 @@ def train(docs: DataFrame, text_col: str = "text") -> dict:
     """The span classifier: log odds for each vote and each feature value, learned from the candidates of all documents."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     worth_it = docs.select(text.alias("text")).where(F.regexp_like("text", F.lit(_WORTH_IT)))
-    spans = worth_it.select(F.inline(_candidates(F.col("text"), fixed_spans(F.col("text")))))
+    spans = worth_it.withColumn("fixed", fixed_spans(F.col("text"))).select(F.inline(_candidates(F.col("text"), F.col("fixed"))))
     cells = [(r, r["n"]) for r in spans.groupBy(*VOTES, *FEATURES).agg(F.count(F.lit(1)).alias("n")).collect()]
     patterns: dict[tuple[int, ...], int] = {}
     for cell, n in cells:
