@@ -43,14 +43,27 @@ def read_derived(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return table.where(~F.col(MARKER)).drop(MARKER)
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two tables has: _sign is positive for those only after, negative for those only before."""
+    both = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+    return both.groupBy(*after.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
+
+
+def count_changes(before: DataFrame, after: DataFrame, key: str) -> dict[str, int]:
+    """How many keys were inserted, updated (another column differs) and deleted between two states of a table."""
+    by_key = changed_rows(before, after).groupBy(key).agg(F.max("_sign").alias("new"), F.min("_sign").alias("old"))
+    return by_key.agg(
+        F.expr("count_if(old > 0)").alias("inserted"), F.expr("count_if(old < 0 and new > 0)").alias("updated"),
+        F.expr("count_if(new < 0)").alias("deleted"),
+    ).first().asDict()
+
+
 def replace_loans(fresh: DataFrame, touched: DataFrame | None, path: str, partition_col: str) -> int:
     """Make fresh the rows of the touched loans (all loans if None) in the table at path; returns the partitions rewritten."""
     spark, columns = fresh.sparkSession, fresh.columns
     stored = read_derived(spark, path, fresh.schema)
     old = stored if touched is None else stored.join(touched, OWNER, "left_semi").select(*columns)
-    both = fresh.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
-    changed = both.groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
-    values = touched_partitions(changed, partition_col)
+    values = touched_partitions(changed_rows(old, fresh), partition_col)
     if not values:
         return 0
     here = partition_filter(partition_col, values)
