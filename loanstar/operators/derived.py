@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,8 @@ OWNER = "loan_id"
 #: Marks one row without values in each rewritten partition.  A dynamic overwrite
 #: leaves partitions alone that get no rows, so none may become empty.
 MARKER = "is_marker"
+#: Up to so many loan keys (about 100 MB) are sent to every task, which spares a shuffle of all snapshots.
+BROADCAST_LOANS = 1_000_000
 
 
 def _with_marker(schema: T.StructType) -> T.StructType:
@@ -43,41 +45,98 @@ def read_derived(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return table.where(~F.col(MARKER)).drop(MARKER)
 
 
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that only one of two tables has: _sign is positive for those only after, negative for those only before."""
-    both = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
-    return both.groupBy(*after.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
+def _as_text(columns: list[str]) -> Column:
+    """All values of a row in one text, NULLs included."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def changed_partitions(before: DataFrame, after: DataFrame, partition_col: str, touched: DataFrame | None = None) -> list:
+    """The partition values for which two states of a table hold different rows, of the touched loans only if given.
+
+    Rows are compared by the sums of two 64-bit hashes per partition, which
+    each task adds up for its own rows: hardly anything is shuffled.
+    """
+    text, low = _as_text(after.columns), F.lit(0xFFFFFFFF)
+    hashes = [F.xxhash64(text), F.xxhash64(F.lit(1), text)]
+    # Halves, so that no sum overflows.
+    halves = {f"_half{2 * k + n}": half for k, h in enumerate(hashes) for n, half in enumerate((h.bitwiseAND(low), F.shiftrightunsigned(h, 32)))}
+    owner = [] if touched is None else [F.col(OWNER).alias("_owner")]
+    signed = [df.select(F.col(partition_col), *owner, F.lit(sign).alias("_sign"), *(half.alias(name) for name, half in halves.items()))
+              for df, sign in ((before, -1), (after, 1))]
+    if touched is not None:
+        signed[0] = signed[0].join(touched.withColumnRenamed(OWNER, "_owner"), "_owner", "left_semi")
+    sums = signed[0].unionByName(signed[1]).groupBy(partition_col).agg(
+        F.sum("_sign").alias("_rows"), *(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in halves))
+    return [r[0] for r in sums.where(" or ".join(f"{name} <> 0" for name in ["_rows", *halves])).select(partition_col).collect()]
 
 
 def count_changes(before: DataFrame, after: DataFrame, key: str) -> dict[str, int]:
-    """How many keys were inserted, updated (another column differs) and deleted between two states of a table."""
-    by_key = changed_rows(before, after).groupBy(key).agg(F.max("_sign").alias("new"), F.min("_sign").alias("old"))
+    """How many keys were inserted, updated (another column differs) and deleted between two states of a table.
+
+    Rows are compared by a digest of all values, so that only narrow rows are shuffled.
+    """
+    digest = F.unhex(F.md5(_as_text(after.columns))).alias("_digest")
+    both = after.select(key, digest, F.lit(1).alias("_sign")).unionByName(before.select(key, digest, F.lit(-1).alias("_sign")))
+    changed = both.groupBy(key, "_digest").agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
+    by_key = changed.groupBy(key).agg(F.max("_sign").alias("new"), F.min("_sign").alias("old"))
     return by_key.agg(
         F.expr("count_if(old > 0)").alias("inserted"), F.expr("count_if(old < 0 and new > 0)").alias("updated"),
         F.expr("count_if(new < 0)").alias("deleted"),
     ).first().asDict()
 
 
-def replace_loans(fresh: DataFrame, touched: DataFrame | None, path: str, partition_col: str) -> int:
-    """Make fresh the rows of the touched loans (all loans if None) in the table at path; returns the partitions rewritten."""
-    spark, columns = fresh.sparkSession, fresh.columns
-    stored = read_derived(spark, path, fresh.schema)
-    old = stored if touched is None else stored.join(touched, OWNER, "left_semi").select(*columns)
-    values = touched_partitions(changed_rows(old, fresh), partition_col)
-    if not values:
-        return 0
-    here = partition_filter(partition_col, values)
-    rows = fresh.where(here)
-    if touched is not None:
-        rows = rows.unionByName(stored.where(here).join(touched, OWNER, "left_anti").select(*columns))
-    markers = spark.createDataFrame([(v,) for v in values], T.StructType([fresh.schema[partition_col]]))
-    markers = markers.select(*(F.col(f.name) if f.name == partition_col else F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema))
+def create_derived(rows: DataFrame, path: str, partition_col: str, is_clustered: bool = False) -> None:
+    """Write the first rows of a derived table; is_clustered: they come from a table with the same partitions, file by file."""
+    rows = rows.withColumn(MARKER, F.lit(False))
+    rows = rows if is_clustered else clustered_for_write(rows, [partition_col])
+    rows.write.partitionBy(partition_col).parquet(path)
+
+
+def write_derived(rows: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Make rows the content of the partitions named by values, of which some may have no rows left."""
+    schema = rows.schema
+    markers = rows.sparkSession.createDataFrame([(v,) for v in values], T.StructType([schema[partition_col]]))
+    markers = markers.select(*(F.col(f.name) if f.name == partition_col else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
     rows = rows.withColumn(MARKER, F.lit(False)).unionByName(markers.withColumn(MARKER, F.lit(True)))
     (
         clustered_for_write(rows, [partition_col]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
     )
-    return len(values)
+
+
+def with_loans_replaced(fresh: DataFrame, touched: DataFrame | None, path: str, partition_col: str, values: list) -> DataFrame:
+    """The rows of some partitions of the table at path, those of the touched loans (all loans if None) taken from fresh."""
+    here = partition_filter(partition_col, values)
+    if touched is None:
+        return fresh.where(here)
+    others = read_derived(fresh.sparkSession, path, fresh.schema).where(here).join(touched, OWNER, "left_anti")
+    return fresh.where(here).unionByName(others.select(*fresh.columns))
+
+
+def replace_loans(fresh: DataFrame, touched: DataFrame | None, path: str, partition_col: str) -> list:
+    """Make fresh the rows of the touched loans (all loans if None) in the table at path; returns the partitions rewritten."""
+    values = changed_partitions(read_derived(fresh.sparkSession, path, fresh.schema), fresh, partition_col, touched)
+    if values:
+        write_derived(with_loans_replaced(fresh, touched, path, partition_col, values), path, partition_col, values)
+    return values
+
+
+def _on_dates_of(stored: DataFrame, batch: DataFrame) -> Column:
+    """Whether a stored snapshot has a date that the batch has too: no other one can be replaced by it."""
+    return F.coalesce(partition_filter("snapshot_date", touched_partitions(batch, "snapshot_date")), F.lit(False))
+
+
+def staged_changes(stored: DataFrame, batch: DataFrame, number: str, values: list[str]) -> DataFrame:
+    """The snapshots that a staged batch adds, or changes in one of the given columns: their loan, and whether they are new.
+
+    Both sides hold one row per snapshot.  Only digests of the values are shuffled.
+    """
+    narrow = ["loan_snapshot_id", surrogate_key(number).alias(OWNER), F.struct(*LOAN_WINNER_ORDER).alias("_order"), F.unhex(F.md5(_as_text(values))).alias("_digest")]
+    old = stored.where(_on_dates_of(stored, batch)).select(*narrow, F.lit(True).alias("_stored"))
+    both = old.unionByName(batch.select(*narrow, F.lit(False).alias("_stored")))
+    found = both.groupBy("loan_snapshot_id").agg(
+        F.max(OWNER).alias(OWNER), F.max_by("_digest", "_order").alias("_after"), F.max(F.when(F.col("_stored"), F.col("_digest"))).alias("_before"))
+    return found.where("not (_after <=> _before)").select(OWNER, F.col("_before").isNull().alias("is_new"))
 
 
 def _changed_loans(feed: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -114,7 +173,7 @@ def refresh_loans(spark: SparkSession, batches: dict[str, DataFrame], root: str,
                 rows = rows.withColumn(OWNER, surrogate_key(LOAN_FEEDS[feed].number)).join(bounded_broadcast(touched), OWNER, "left_semi")
             known[feed] = keep_latest(rows, "loan_snapshot_id", LOAN_WINNER_ORDER)
         fresh = publish_table(derive(loan_history(known["ibrd"], known["ida"])), f"{work}/fresh")
-        info["partitions"] = replace_loans(fresh, touched, path, partition_col)
+        info["partitions"] = len(replace_loans(fresh, touched, path, partition_col))
     for feed, batch in batches.items():
         merge_upsert(batch, f"{root}/stg_{feed}", "loan_snapshot_id", LOAN_WINNER_ORDER, "snapshot_date")
     return info

@@ -60,9 +60,15 @@ def dim_borrowers_coded(history: DataFrame) -> DataFrame:
 
 
 def latest_dated_rows(history_with_snapshot: DataFrame) -> DataFrame:
-    """One history row per loan: greatest end_of_period (dated first), then snapshot date, then key."""
+    """One history row per loan: greatest end_of_period (dated first), then snapshot date, then key.
+
+    A row that a later period follows is dropped before the shuffle.  What is
+    left is current, or shares its period with the row that follows it and
+    therefore ends before it begins.
+    """
+    last = history_with_snapshot.where("is_current or valid_to < valid_from")
     return keep_latest(
-        history_with_snapshot.withColumn("__dated", F.col("end_of_period").isNotNull()),
+        last.withColumn("__dated", F.col("end_of_period").isNotNull()),
         "loan_number",
         ["__dated", "end_of_period", "snapshot_date", "loan_snapshot_id"],
     ).drop("__dated")
