@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanstar.functions.keys import surrogate_key
-from loanstar.operators.history import IBRD_RENAMES, IDA_RENAMES, conform, loan_history
+from loanstar.operators.history import IBRD_RENAMES, IDA_RENAMES, SHARED, loan_history
 from loanstar.operators.joins import bounded_broadcast
 from loanstar.operators.staging import LOAN_FEEDS, LOAN_WINNER_ORDER, keep_latest
 from loanstar.operators.upsert import merge_upsert, partition_filter, read_partitioned, table_exists, touched_partitions
@@ -139,12 +139,10 @@ def staged_changes(stored: DataFrame, batch: DataFrame, number: str, values: lis
     return found.where("not (_after <=> _before)").select(OWNER, F.col("_before").isNull().alias("is_new"))
 
 
-def _changed_loans(feed: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The loans for which a staged batch brings a snapshot that is new or differs from the stored one."""
-    stored = stored.where(partition_filter("snapshot_date", touched_partitions(batch, "snapshot_date")))
-    merged = keep_latest(stored.unionByName(batch), "loan_snapshot_id", LOAN_WINNER_ORDER)
-    as_history = lambda rows: conform(rows, RENAMES[feed], feed)
-    return as_history(merged).subtract(as_history(stored)).select(surrogate_key("loan_number").alias(OWNER))
+def _known(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored and staged snapshots together, one row each."""
+    here = _on_dates_of(stored, batch)
+    return stored.where(~here).unionByName(keep_latest(stored.where(here).unionByName(batch), "loan_snapshot_id", LOAN_WINNER_ORDER))
 
 
 def refresh_loans(spark: SparkSession, batches: dict[str, DataFrame], root: str, table: str,
@@ -154,26 +152,29 @@ def refresh_loans(spark: SparkSession, batches: dict[str, DataFrame], root: str,
     batches: staged rows with their lineage, by feed.  derive turns the history
     of some loans into the table's rows, which hold loan_id and partition_col.
     Where the table does not exist yet, it is built for all loans.  Returns how
-    many loans were recomputed and how many partitions rewritten.
+    many loans were recomputed (-1: all) and how many partitions rewritten.
     """
     work = work_path(spark, "refresh")
     path = f"{root}/{table}"
     batches = {feed: publish_table(batch, f"{work}/batch_{feed}") for feed, batch in batches.items()}
+    is_stored = {feed: table_exists(spark, f"{root}/stg_{feed}") for feed in batches}
     stored = {feed: read_partitioned(spark, f"{root}/stg_{feed}", batch.schema, batch.columns) for feed, batch in batches.items()}
     touched = None
     if table_exists(spark, path):
-        changed = [_changed_loans(feed, stored[feed], batch) for feed, batch in batches.items()]
+        changed = [staged_changes(stored[feed], batch, LOAN_FEEDS[feed].number, [*SHARED, *RENAMES[feed], "snapshot_date"]).select(OWNER)
+                   for feed, batch in batches.items()]
         touched = publish_table(changed[0].union(changed[1]).distinct(), f"{work}/touched")
     info = {"loans": -1 if touched is None else touched.count(), "partitions": 0}
     if info["loans"]:
-        known = {}
-        for feed, batch in batches.items():
-            rows = stored[feed].unionByName(batch)
-            if touched is not None:
-                rows = rows.withColumn(OWNER, surrogate_key(LOAN_FEEDS[feed].number)).join(bounded_broadcast(touched), OWNER, "left_semi")
-            known[feed] = keep_latest(rows, "loan_snapshot_id", LOAN_WINNER_ORDER)
-        fresh = publish_table(derive(loan_history(known["ibrd"], known["ida"])), f"{work}/fresh")
-        info["partitions"] = len(replace_loans(fresh, touched, path, partition_col))
+        known = {feed: _known(stored[feed], batch) if is_stored[feed] else batch for feed, batch in batches.items()}
+        if touched is None:
+            if not all(rows.isEmpty() for rows in known.values()):
+                create_derived(derive(loan_history(known["ibrd"], known["ida"])), path, partition_col)
+        else:
+            touched = bounded_broadcast(touched, BROADCAST_LOANS)
+            known = {feed: rows.withColumn(OWNER, surrogate_key(LOAN_FEEDS[feed].number)).join(touched, OWNER, "left_semi") for feed, rows in known.items()}
+            fresh = publish_table(derive(loan_history(known["ibrd"], known["ida"])), f"{work}/fresh")
+            info["partitions"] = len(replace_loans(fresh, touched, path, partition_col))
     for feed, batch in batches.items():
         merge_upsert(batch, f"{root}/stg_{feed}", "loan_snapshot_id", LOAN_WINNER_ORDER, "snapshot_date")
     return info

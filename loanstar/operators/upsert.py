@@ -7,21 +7,23 @@ key contains its partition date, so a key never spans partitions and other
 partitions are left untouched.  Nothing is deleted, and replaying a batch
 gives the same table (the winner order is total).
 
-The winners are rebalanced by partition date before the write, so each date
-gets few files while adaptive execution splits a busy date over several
-writer tasks.
+Rows are shuffled once, by partition date and a share of the keys.  That brings
+both all rows of a key and the rows of few dates together, so the latest rows
+are found and written by the same tasks.  The fewer dates a batch touches, the
+more tasks share a date.
 
 One writer per table at a time; a failed write is recovered by replaying.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.operators.staging import keep_latest
-from loanstar.sources.sinks import clustered_for_write
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -81,9 +83,11 @@ def _merge(spark: SparkSession, batch: DataFrame, columns: list[str], target_pat
             .withColumn("__from_batch", F.lit(0))
         )
         merged = current.unionByName(incoming)
-    winners = keep_latest(merged, key, latest_first + ["__from_batch"]).select(*columns)
+    shares = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / len(values))
+    merged = merged.withColumn("__share", F.pmod(F.hash(key), F.lit(shares))).repartition(partition_col, "__share")
+    winners = keep_latest(merged, [partition_col, "__share", key], latest_first + ["__from_batch"]).select(*columns)
     (
-        clustered_for_write(winners, [partition_col]).write.mode("overwrite")
+        winners.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target_path)
